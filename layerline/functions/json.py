@@ -8,7 +8,7 @@ parsing loses: whether a field is absent (SQL NULL) or present as JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -19,9 +19,25 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
+    """Add ``name``: the column ``text_col`` parsed once per row into a variant.
+
+    The parse is produced by a one-element ``explode``. Filters on fields of
+    the variant then stay above the generator instead of being pushed below
+    it with the parse inlined into every condition, which would parse the
+    same text once per condition. Row count is unchanged (unparsable text
+    gives a NULL variant).
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
+
+
 def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object (never NULL)."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True when the variant holds a JSON object (never NULL).
+
+    Casting to a struct succeeds only for objects; a struct with one
+    unlikely field name avoids materialising the object's entries.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<__object_probe__:int>").isNotNull(), F.lit(False))
 
 
 def field(v: Column, path: str) -> Column:

@@ -26,10 +26,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "layerline", shuffle_partitions: int = 8,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library relies on."""
+                  conf: dict[str, str] | None = None, driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the settings the library relies on.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    the tasks; on a cluster it sizes only the driver.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(DEFAULT_CONF)
+    settings["spark.driver.memory"] = driver_memory
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():

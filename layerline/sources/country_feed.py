@@ -45,8 +45,7 @@ COUNTRY_ATTRIBUTES = BASIC_COLUMNS + GEO_COLUMNS[2:] + CULTURE_COLUMNS[2:]
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add the parsed payload ``v`` (variant) and ``parsed`` (payload is a JSON object)."""
-    v = J.parse(F.col("payload"))
-    return feed.withColumn("v", v).withColumn("parsed", J.is_object(F.col("v")))
+    return J.with_parsed(feed, "payload").withColumn("parsed", J.is_object(F.col("v")))
 
 
 def read_country_payloads(feed: DataFrame) -> DataFrame:
