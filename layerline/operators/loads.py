@@ -91,6 +91,33 @@ def upsert_versioned(target: DataFrame | None, source: DataFrame, keys: Sequence
     )
 
 
+def merge_versioned(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
+                    attributes: Sequence[str]) -> DataFrame:
+    """A versioned history combined with ``replay_versioned`` of later batches.
+
+    A key in ``delta`` takes its attributes and ``last_updated_at`` from the
+    delta, keeps its stored ``first_loaded_at`` and adds the delta's version
+    count; other keys are unchanged. Equal to applying each later batch with
+    ``upsert_versioned``.
+    """
+    if target is None:
+        return delta.select(*keys, *attributes, "first_loaded_at", "last_updated_at", "version")
+    old = target.select(*keys, *[F.col(a).alias(f"_old_{a}") for a in attributes],
+                        F.col("first_loaded_at").alias("_old_first"), F.col("last_updated_at").alias("_old_last"),
+                        F.col("version").alias("_old_version"))
+    new = delta.withColumn("_in_delta", F.lit(True))
+    both = old.join(new, list(keys), "full_outer")
+    present = F.coalesce(F.col("_in_delta"), F.lit(False))
+    return both.select(
+        *keys,
+        *[F.when(present, F.col(a)).otherwise(F.col(f"_old_{a}")).alias(a) for a in attributes],
+        F.coalesce(F.col("_old_first"), F.col("first_loaded_at")).alias("first_loaded_at"),
+        F.when(present, F.col("last_updated_at")).otherwise(F.col("_old_last")).alias("last_updated_at"),
+        (F.coalesce(F.col("_old_version"), F.lit(0)) + F.coalesce(F.col("version"), F.lit(0))).cast("int")
+        .alias("version"),
+    )
+
+
 def merge_counts(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inserted, updated and total rows of applying ``source`` to ``target``: one row."""
     src = source.select(*keys).distinct().withColumn("_s", F.lit(True))
@@ -140,7 +167,7 @@ def upsert_overwrite(target: DataFrame | None, source: DataFrame, keys: Sequence
 
 def consolidate_latest(staged: DataFrame, keys: Sequence[str], attributes: Sequence[str],
                        tie_break: Sequence[str | Column] = (), time_col: str = "extracted_at",
-                       run_col: str = "execution_id") -> DataFrame:
+                       run_col: str = "execution_id", created_col: str | None = None) -> DataFrame:
     """Audited consolidation: one row per key, the latest extract winning.
 
     Among rows of the same ``time_col`` the greatest ``tie_break`` wins, then
@@ -149,13 +176,15 @@ def consolidate_latest(staged: DataFrame, keys: Sequence[str], attributes: Seque
     ``created_at`` is the key's earliest extract, ``updated_at`` and
     ``source_execution_id`` those of the winner. Exact repeats change
     nothing, and consolidating a consolidation with new extracts equals
-    consolidating everything at once.
+    consolidating everything at once (pass the stored ``created_at`` as
+    ``created_col`` so it survives the merge).
     """
+    created = F.col(created_col or time_col)
     order = [F.col(time_col)] + [F.col(c) if isinstance(c, str) else c for c in tie_break]
     winner = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                             *[F.col(a) for a in attributes], F.col(run_col).alias("_run")))
     return (staged.groupBy(*keys)
-            .agg(winner.alias("_w"), F.min(time_col).alias("created_at"))
+            .agg(winner.alias("_w"), F.min(created).alias("created_at"))
             .select(*keys, *[F.col("_w")[a].alias(a) for a in attributes], "created_at",
                     F.col("_w")["_o0"].alias("updated_at"), F.col("_w")["_run"].alias("source_execution_id")))
 
