@@ -1,0 +1,26 @@
+"""Column expressions shared by the operators."""
+
+from __future__ import annotations
+
+import functools
+
+from pyspark import SparkContext
+
+
+def built_once(fn):
+    """Cache a function that builds unresolved Column expressions, per active SparkContext.
+
+    Building a wide projection costs one JVM call per function node;
+    unresolved expressions can be reused by any DataFrame of the same
+    context, so they are built once per context and argument tuple.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args):
+        key = (id(SparkContext._active_spark_context), args)
+        if key not in cache:
+            cache[key] = fn(*args)
+        return cache[key]
+
+    return wrapper

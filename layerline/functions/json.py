@@ -28,7 +28,22 @@ def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
     same text once per condition. Row count is unchanged (unparsable text
     gives a NULL variant).
     """
-    return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
+    return spread(df).select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's cores before CPU-heavy parsing.
+
+    A landed table with fewer input splits than the session's default
+    parallelism (one Parquet row group, say) would be parsed by that many
+    tasks only; it is redistributed round-robin first. An input with enough
+    splits, as any large table has, is returned unchanged, so this never
+    adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def is_object(v: Column) -> Column:

@@ -28,7 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{n}`" for n in names)
+
+
 def _struct(cols: Sequence[str | Column]) -> Column:
+    if all(isinstance(c, str) for c in cols):
+        return F.expr(f"struct({_quoted(cols)})")
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
@@ -42,7 +48,7 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     pick = F.max_by if last else F.min_by
     return (df.groupBy(*keys)
             .agg(pick(_struct(values), _struct(order)).alias("_row"))
-            .select(*keys, *[F.col("_row")[c].alias(c) for c in values]))
+            .select(*keys, "_row.*"))
 
 
 def replay_versioned(batches: DataFrame, keys: Sequence[str], attributes: Sequence[str],
@@ -59,8 +65,7 @@ def replay_versioned(batches: DataFrame, keys: Sequence[str], attributes: Sequen
                  F.min(run_ts).alias("first_loaded_at"),
                  F.max(run_ts).alias("last_updated_at"),
                  F.count(F.lit(1)).cast("int").alias("version"))
-            .select(*keys, *[F.col("_row")[c].alias(c) for c in attributes],
-                    "first_loaded_at", "last_updated_at", "version"))
+            .select(*keys, "_row.*", "first_loaded_at", "last_updated_at", "version"))
 
 
 def upsert_versioned(target: DataFrame | None, source: DataFrame, keys: Sequence[str],

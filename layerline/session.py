@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Constraint propagation re-derives every alias of the wide JSON
+    # projections at each filter above them; on these plans it costs minutes
+    # of optimizer time and prunes nothing the explicit filters do not.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

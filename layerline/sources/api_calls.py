@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerline.functions import built_once
 from layerline.functions import json as J
 from layerline.functions.numeric import round_to_decimal, round_to_int
 
@@ -66,9 +67,14 @@ def flatten_air_quality(calls: DataFrame) -> DataFrame:
     Values are untyped doubles and text, before any validity rule.
     """
     rows = _parsed(calls, AIR_QUALITY).where(J.is_object(J.field(F.col("v"), "$.data")))
+    return rows.select(*_aq_flat_columns())
+
+
+@built_once
+def _aq_flat_columns() -> list[Column]:
     v = F.col("v")
-    return rows.select(
-        "call_id",
+    return [
+        F.col("call_id"),
         J.get(v, "$.data.idx", "int").alias("station_id"),
         J.get(v, "$.data.aqi", "string").alias("aqi_text"),
         J.get(v, "$.data.dominentpol", "string").alias("dominant_pollutant"),
@@ -79,7 +85,7 @@ def flatten_air_quality(calls: DataFrame) -> DataFrame:
         J.get(v, "$.data.time.tz", "string").alias("time_tz"),
         J.get(v, "$.data.time.v", "bigint").alias("time_v"),
         F.col("req_country").alias("country_code"),
-    )
+    ]
 
 
 def air_quality_candidates(calls: DataFrame) -> DataFrame:
@@ -91,15 +97,20 @@ def air_quality_candidates(calls: DataFrame) -> DataFrame:
     columns, and ``_has_<col>`` for each decimal column (the raw value was
     present, so a NULL typed value means it did not fit).
     """
-    rows = _parsed(calls, AIR_QUALITY).where(F.col("status") == 200).where(air_quality_usable(F.col("v")))
+    rows = _parsed(calls, AIR_QUALITY).where(F.col("status") == 200).where(_aq_usable_v())
+    return rows.select(*_aq_candidate_columns())
+
+
+@built_once
+def _aq_candidate_columns() -> list[Column]:
     v = F.col("v")
     measures = []
     for col, path in _aq_paths():
         p, s = AIR_QUALITY_DECIMALS[col]
         measures.append(round_to_decimal(J.get(v, path, "decimal(38,17)"), p, s).alias(col))
         measures.append(J.get(v, path, "double").isNotNull().alias(f"_has_{col}"))
-    return rows.select(
-        "call_id", "execution_id", "called_at",
+    return [
+        F.col("call_id"), F.col("execution_id"), F.col("called_at"),
         J.get(v, "$.data.time.s", "string").try_cast("timestamp_ntz").alias("measured_at"),
         J.get(v, "$.data.idx", "int").alias("station_id"),
         J.get(v, "$.data.city.name", "string").alias("city_name"),
@@ -107,7 +118,7 @@ def air_quality_candidates(calls: DataFrame) -> DataFrame:
         round_to_int(J.get(v, "$.data.aqi", "decimal(38,17)")).alias("aqi"),
         J.get(v, "$.data.dominentpol", "string").alias("dominant_pollutant"),
         *measures,
-    )
+    ]
 
 
 def filter_valid_measurements(calls: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def filter_valid_measurements(calls: DataFrame) -> DataFrame:
     return air_quality_candidates(calls).select("call_id", *AIR_QUALITY_COLUMNS)
 
 
-def _violations(rows: DataFrame, not_null: list[str], decimals: dict[str, tuple[int, int]],
+def _violations(not_null: tuple[str, ...], decimals: dict[str, tuple[int, int]],
                 lengths: dict[str, int]) -> Column:
     checks = []
     for c in not_null:
@@ -130,11 +141,14 @@ def _violations(rows: DataFrame, not_null: list[str], decimals: dict[str, tuple[
 
 def with_violations(rows: DataFrame, kind: str) -> DataFrame:
     """Add ``_violations``: the array of (column_name, rule) problems of each row."""
+    return rows.withColumn("_violations", _violation_check(kind))
+
+
+@built_once
+def _violation_check(kind: str) -> Column:
     if kind == AIR_QUALITY:
-        arr = _violations(rows, ["station_id", "measured_at"], AIR_QUALITY_DECIMALS, AIR_QUALITY_LENGTHS)
-    else:
-        arr = _violations(rows, ["measured_at", "city"], WEATHER_DECIMALS, {})
-    return rows.withColumn("_violations", arr)
+        return _violations(("station_id", "measured_at"), AIR_QUALITY_DECIMALS, AIR_QUALITY_LENGTHS)
+    return _violations(("measured_at", "city"), WEATHER_DECIMALS, {})
 
 
 def violation_rows(rows: DataFrame, kind: str) -> DataFrame:
@@ -161,16 +175,20 @@ def quarantined(rows: DataFrame, kind: str) -> DataFrame:
 
 def flatten_weather(calls: DataFrame) -> DataFrame:
     """One row per successful weather call with an object body: coordinates from the body, place from the request."""
-    rows = _parsed(calls, WEATHER)
+    return _parsed(calls, WEATHER).select(*_weather_flat_columns())
+
+
+@built_once
+def _weather_flat_columns() -> list[Column]:
     v = F.col("v")
-    return rows.select(
-        "call_id",
+    return [
+        F.col("call_id"),
         J.get(v, "$.current.time", "string").try_cast("timestamp_ntz").alias("measured_at"),
         F.col("req_country").alias("country"), F.col("req_city").alias("city"),
         J.get(v, "$.latitude", "double").alias("latitude"), J.get(v, "$.longitude", "double").alias("longitude"),
         *[J.get(v, f"$.current.{key}", "double").alias(col) for key, col, _, _ in WEATHER_MEASURES],
         J.get(v, "$.current.weather_code", "int").alias("weather_code"),
-    )
+    ]
 
 
 def weather_candidates(calls: DataFrame) -> DataFrame:
@@ -180,6 +198,11 @@ def weather_candidates(calls: DataFrame) -> DataFrame:
     non-null ``current.time``.
     """
     rows = _parsed(calls, WEATHER).where(F.col("status") == 200).where(weather_usable(F.col("v")))
+    return rows.select(*_weather_candidate_columns())
+
+
+@built_once
+def _weather_candidate_columns() -> list[Column]:
     v = F.col("v")
     cols = []
     for col, path in [("latitude", "$.latitude"), ("longitude", "$.longitude")] + \
@@ -187,13 +210,18 @@ def weather_candidates(calls: DataFrame) -> DataFrame:
         p, s = WEATHER_DECIMALS[col]
         cols.append(round_to_decimal(J.get(v, path, "decimal(38,17)"), p, s).alias(col))
         cols.append(J.get(v, path, "double").isNotNull().alias(f"_has_{col}"))
-    return rows.select(
-        "call_id", "execution_id", "called_at",
+    return [
+        F.col("call_id"), F.col("execution_id"), F.col("called_at"),
         J.get(v, "$.current.time", "string").try_cast("timestamp_ntz").alias("measured_at"),
         F.col("req_country").alias("country"), F.col("req_city").alias("city"),
         *cols,
         round_to_int(J.get(v, "$.current.weather_code", "decimal(38,17)")).alias("weather_code"),
-    )
+    ]
+
+
+@built_once
+def _aq_usable_v() -> Column:
+    return air_quality_usable(F.col("v"))
 
 
 def air_quality_has_data(v: Column) -> Column:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerline.functions import built_once
 from layerline.functions import json as J
 from layerline.functions.numeric import round_to_decimal
 
@@ -60,6 +61,7 @@ def read_country_payloads(feed: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def reject_reason(null_checks: tuple[str, ...] = ("name", "latlng", "flags")) -> Column:
     """The first reason a parsed record cannot be staged, or NULL when it can.
 
@@ -88,7 +90,9 @@ def valid_records(feed: DataFrame, slices: tuple[str, ...],
     return parsed.where(reject_reason(null_checks).isNull())
 
 
-def _basic(v: Column) -> list[Column]:
+@built_once
+def _basic() -> list[Column]:
+    v = F.col("v")
     return [
         J.get(v, "$.cca2", "string").alias("code_iso2"),
         J.get(v, "$.cca3", "string").alias("code_iso3"),
@@ -104,7 +108,9 @@ def _basic(v: Column) -> list[Column]:
     ]
 
 
-def _geo(v: Column) -> list[Column]:
+@built_once
+def _geo() -> list[Column]:
+    v = F.col("v")
     return [
         round_to_decimal(J.get(v, "$.latlng[0]", "decimal(38,17)"), 10, 6).alias("latitude"),
         round_to_decimal(J.get(v, "$.latlng[1]", "decimal(38,17)"), 10, 6).alias("longitude"),
@@ -113,7 +119,9 @@ def _geo(v: Column) -> list[Column]:
     ]
 
 
-def _culture(v: Column) -> list[Column]:
+@built_once
+def _culture() -> list[Column]:
+    v = F.col("v")
     return [
         J.get(v, "$.ccn3", "string").alias("code_numeric"),
         F.coalesce(J.get(v, "$.languages", "map<string,string>"),
@@ -127,33 +135,35 @@ def _culture(v: Column) -> list[Column]:
     ]
 
 
-def _codes(v: Column) -> list[Column]:
+@built_once
+def _codes() -> list[Column]:
+    v = F.col("v")
     return [J.get(v, "$.cca2", "string").alias("code_iso2"), J.get(v, "$.cca3", "string").alias("code_iso3")]
 
 
 def flatten_country_basic(feed: DataFrame) -> DataFrame:
     """The ten basic staging columns for every valid basic-slice record."""
     recs = valid_records(feed, ("basic",), ("name",))
-    return recs.select("execution_id", "record_no", *_basic(F.col("v")))
+    return recs.select("execution_id", "record_no", *_basic())
 
 
 def flatten_country_geo(feed: DataFrame) -> DataFrame:
     """The six geo staging columns for every valid geo-slice record."""
     recs = valid_records(feed, ("geo",), ("latlng",))
-    return recs.select("execution_id", "record_no", *_codes(F.col("v")), *_geo(F.col("v")))
+    return recs.select("execution_id", "record_no", *_codes(), *_geo())
 
 
 def flatten_country_culture(feed: DataFrame) -> DataFrame:
     """The ten culture staging columns for every valid culture-slice record."""
     recs = valid_records(feed, ("culture",), ("flags",))
-    return recs.select("execution_id", "record_no", *_codes(F.col("v")), *_culture(F.col("v")))
+    return recs.select("execution_id", "record_no", *_codes(), *_culture())
 
 
 def flatten_country_full(feed: DataFrame) -> DataFrame:
     """All 22 history attributes from each valid full-slice record."""
     recs = valid_records(feed, (FULL_SLICE,))
     v = F.col("v")
-    return recs.select("execution_id", "record_no", *_basic(v), *_geo(v), *_culture(v))
+    return recs.select("execution_id", "record_no", *_basic(), *_geo(), *_culture())
 
 
 def stage_slice(feed: DataFrame, slice_name: str) -> DataFrame:
@@ -164,8 +174,8 @@ def stage_slice(feed: DataFrame, slice_name: str) -> DataFrame:
     """
     recs = valid_records(feed, (slice_name,))
     v = F.col("v")
-    cols = {"basic": _basic(v), "geo": _codes(v) + _geo(v), "culture": _codes(v) + _culture(v),
-            FULL_SLICE: _basic(v) + _geo(v) + _culture(v)}[slice_name]
+    cols = {"basic": _basic(), "geo": _codes() + _geo(), "culture": _codes() + _culture(),
+            FULL_SLICE: _basic() + _geo() + _culture()}[slice_name]
     return recs.select("execution_id", "record_no", "fetched_at", *cols)
 
 
