@@ -40,6 +40,22 @@ QUERY_SQL = {
     "meter_merge_counts": "telemetry_run_merge_counts",
     "late_arrivals": "staging_late_arrivals",
     "api_call_health": "api_call_daily_health",
+    "load_air_quality": "air_quality_history",
+    "load_weather": "weather_history",
+    "hourly_aqi": "hourly_city_aqi",
+    "recent_aqi_by_country": "recent_country_aqi",
+    "avg_temperature": "country_mean_temperature",
+    "aqi_category": "air_quality_categories",
+    "station_catalog": "air_quality_stations",
+    "weather_daily_summary": "city_daily_weather",
+    "partition_stats": "air_quality_month_ranges",
+    "latest_weather": "newest_weather_rows",
+    "upsert_overwrite_air_quality": "air_quality_corrections",
+    "air_quality_append_counts": "air_quality_run_append_counts",
+    "stream_air_quality_append": "air_quality_history",
+    "stream_weather_append": "weather_history",
+    "stream_meter_telemetry_upsert": "consolidated_meter_telemetry",
+    "stream_daily_consumption": "daily_meter_consumption",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
