@@ -56,6 +56,15 @@ QUERY_SQL = {
     "stream_weather_append": "weather_history",
     "stream_meter_telemetry_upsert": "consolidated_meter_telemetry",
     "stream_daily_consumption": "daily_meter_consumption",
+    "changed_rows": "countries_updated_after_first_load",
+    "region_stats": "country_region_statistics",
+    "region_summary": "country_region_summary",
+    "country_merge_counts": "country_run_merge_counts",
+    "population_change_alerts": "country_population_moves",
+    "capital_lookup_keys": "country_capital_keys",
+    "language_country_counts": "country_language_counts",
+    "lookup_countries": "country_name_lookup",
+    "quarantine_country_records": "rejected_country_records",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
