@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 from layerline.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
+                         checkpoint_every: int = 4) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
     Edges are undirected; an edge naming a node absent from ``nodes`` is
     ignored. Returns ``node`` and ``component``.
+
+    Each round a node takes the smallest label among itself and its
+    neighbours, then the label of its label (pointer jumping, which is
+    reachable too), so labels travel along long paths in few rounds. Rounds
+    are cached; every ``checkpoint_every`` rounds the labels are
+    checkpointed to cut the lineage.
     """
     checkpoint_root(nodes.sparkSession)
     known = nodes.select("node").distinct()
@@ -32,15 +39,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     adjacency = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
     labels = known.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    held = None
+    for round_no in range(1, max_rounds + 1):
         offered = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                           (F.col("_offer") < F.col("component")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_offer", "component")).alias("component"))
+        hops = stepped.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        updated = (stepped.join(hops, "component", "left")
+                   .select("node", "_old", F.least("component", F.coalesce("_hop", "component")).alias("component")))
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
+        changed = updated.where(F.col("component") < F.col("_old")).count()
+        if held is not None:
+            held.unpersist()
+        held = updated
+        labels = updated.drop("_old")
         if changed == 0:
             break
     return labels
