@@ -112,6 +112,11 @@ def quarantine_country_records(spark: SparkSession, base: str) -> DataFrame:
     return CF.quarantine_country_records(feed(spark, base))
 
 
+def select_country_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed country record reduced to the field set of the request it answered."""
+    return CF.select_country_fields(feed(spark, base))
+
+
 def flatten_country_basic(spark: SparkSession, base: str) -> DataFrame:
     return CF.flatten_country_basic(feed(spark, base))
 

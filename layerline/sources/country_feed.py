@@ -200,3 +200,57 @@ def region_records(feed: DataFrame, regions: tuple[str, ...]) -> DataFrame:
                     J.get(v, "$.landlocked", "boolean").alias("landlocked"),
                     J.get(v, "$.independent", "boolean").alias("independent"),
                     J.get(v, "$.unMember", "boolean").alias("un_member")))
+
+
+# Field sets requested from the country service (it answers at most 10 fields per request):
+# the three staging slices, the political fields, and the lookup set used by name, region and
+# subregion searches.
+FIELD_SETS = {
+    "basic": "cca2,cca3,name,capital,region,subregion,area,population",
+    "geo": "cca2,cca3,latlng,landlocked,borders",
+    "culture": "cca2,cca3,languages,currencies,timezones,flags",
+    "political": "cca2,cca3,independent,unMember,ccn3",
+    "lookup": "cca2,cca3,name,capital,region,subregion,latlng,area,population,flags",
+}
+
+
+def request_for_slice(slice_col: Column) -> tuple[Column, Column]:
+    """The request path and the field list that a landed slice answers.
+
+    Staging slices ask ``/all`` for their own field set, ``region:<r>``
+    slices ask ``/region/<r>`` for the lookup set, and ``full`` asks ``/all``
+    without a field list.
+    """
+    fields = F.lit(None).cast("string")
+    path = F.lit("/all")
+    for name in ("basic", "geo", "culture"):
+        fields = F.when(slice_col == name, F.lit(FIELD_SETS[name])).otherwise(fields)
+    is_region = slice_col.startswith(REGION_SLICE_PREFIX)
+    fields = F.when(is_region, F.lit(FIELD_SETS["lookup"])).otherwise(fields)
+    path = F.when(is_region, F.concat(F.lit("/region/"), F.substring(slice_col, len(REGION_SLICE_PREFIX) + 1, 1000))) \
+        .otherwise(path)
+    query = F.when(fields.isNotNull(), F.concat(path, F.lit("?fields="), fields)).otherwise(path)
+    return query, F.split(fields, ",")
+
+
+def select_country_fields(feed: DataFrame) -> DataFrame:
+    """Each landed record reduced to the field set of the request it answered.
+
+    Columns: the record ids, ``request`` (path and query), ``fields`` (the
+    declared list, NULL when unrestricted), ``selected`` (the payload's
+    declared top-level fields as JSON, absent fields omitted) and ``extra``
+    (top-level fields the answer carried beyond the declared set).
+    """
+    parsed = parse_feed(feed).where(F.col("parsed"))
+    request, fields = request_for_slice(F.col("slice"))
+    all_fields = sorted({f for s in FIELD_SETS.values() for f in s.split(",")})
+    v = F.col("v")
+    keys = F.json_object_keys(F.col("payload"))
+    kept = F.struct(*[F.when(F.coalesce(F.array_contains(F.col("fields"), f), F.lit(True)), J.field(v, f"$.{f}"))
+                      .alias(f) for f in all_fields])
+    return (parsed.select("execution_id", "slice", "record_no", "payload", "v", request.alias("request"),
+                          fields.alias("fields"))
+            .select("execution_id", "slice", "record_no", "request", "fields",
+                    F.to_json(kept).alias("selected"),
+                    F.when(F.col("fields").isNotNull(), F.array_except(keys, F.col("fields")))
+                    .otherwise(F.array().cast("array<string>")).alias("extra")))

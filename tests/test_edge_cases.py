@@ -200,3 +200,18 @@ def test_capital_lookup_keys(spark):
     history = spark.createDataFrame([([" Alpha ", "Beta"], "AA"), ([], "BB"), (["  "], "CC"), (["Gamma"], None),
                                      (["ALPHA"], "AA")], "capital array<string>, code_iso2 string")
     assert sorted(tuple(r) for r in C.capital_lookup_keys(history).collect()) == [("alpha", "AA")]
+
+
+def test_select_country_fields_keeps_declared_fields(spark):
+    feed = feed_rows(spark, [
+        ("culture", json.dumps({"cca2": "AA", "cca3": "AAA", "flags": {"svg": "s"}, "independent": True})),
+        ("region:asia", json.dumps({"cca3": "BBB", "latlng": None, "population": 5})),
+        ("basic", "{not json"),
+    ])
+    rows = {r.record_no: r for r in CF.select_country_fields(feed).collect()}
+    assert set(rows) == {0, 1}
+    assert rows[0].request == "/all?fields=cca2,cca3,languages,currencies,timezones,flags"
+    assert json.loads(rows[0].selected) == {"cca2": "AA", "cca3": "AAA", "flags": {"svg": "s"}}
+    assert rows[0].extra == ["independent"]
+    assert rows[1].request.startswith("/region/asia?fields=cca2,cca3,name")
+    assert json.loads(rows[1].selected) == {"cca3": "BBB", "latlng": None, "population": 5} and rows[1].extra == []
