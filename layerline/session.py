@@ -9,6 +9,7 @@ split at run time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that keep state (snapshots, stream checkpoints, lineage cuts) write
     below it, so every executor and a restarted driver see the same files.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            # In local mode the driver's disk is the only disk, so a fresh folder on it is shared by
+            # every task; a cluster must name its shared folder.
+            root = tempfile.mkdtemp(prefix=f"layerline-checkpoint-{sc.applicationId}-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
