@@ -215,3 +215,39 @@ def test_select_country_fields_keeps_declared_fields(spark):
     assert rows[0].extra == ["independent"]
     assert rows[1].request.startswith("/region/asia?fields=cca2,cca3,name")
     assert json.loads(rows[1].selected) == {"cca3": "BBB", "latlng": None, "population": 5} and rows[1].extra == []
+
+
+def test_fetch_retries_with_fake_transport_and_sleep(spark):
+    from layerline.sources.fetch import RetryPolicy, fetch_responses
+
+    # made-up endpoints for the test; the fake transport answers from a script per URL
+    script = {"http://svc.invalid/a": [503, 429, 200], "http://svc.invalid/b": [404],
+              "http://svc.invalid/c": ["timeout", "timeout", "timeout"]}
+
+    def factory():
+        state = {url: list(steps) for url, steps in script.items()}
+
+        def send(method, url, timeout):
+            step = state[url].pop(0)
+            if step == "timeout":
+                raise TimeoutError("timed out")
+            return step, '{"ok": true}' if step == 200 else None
+
+        return send
+
+    requests = spark.createDataFrame([("a", "GET", "http://svc.invalid/a"), ("b", "GET", "http://svc.invalid/b"),
+                                      ("c", "GET", "http://svc.invalid/c")], "name string, method string, url string")
+    rows = {r.name: r for r in fetch_responses(requests, factory, RetryPolicy(), sleep=lambda s: None).collect()}
+    assert (rows["a"].attempts, rows["a"].status, rows["a"].ok, rows["a"].body) == (3, 200, True, '{"ok": true}')
+    assert (rows["b"].attempts, rows["b"].status, rows["b"].ok) == (1, 404, False)
+    assert (rows["c"].attempts, rows["c"].status, rows["c"].ok) == (3, 0, False)
+    assert rows["c"].error.startswith("TimeoutError")
+
+
+def test_retry_waits_follow_the_policy():
+    from layerline.sources.fetch import RetryPolicy, _call
+
+    waits = []
+    outcomes = iter([503, 429, 200])
+    tries, status, _, _, _ = _call(lambda m, u, t: (next(outcomes), None), "GET", "u", RetryPolicy(), waits.append)
+    assert (tries, status, waits) == (3, 200, [2.0, 4.0])
