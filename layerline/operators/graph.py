@@ -17,7 +17,7 @@ from layerline.session import checkpoint_root
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 4) -> DataFrame:
+                         checkpoint_every: int = 1) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
@@ -26,9 +26,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     Each round a node takes the smallest label among itself and its
     neighbours, then the label of its label (pointer jumping, which is
-    reachable too), so labels travel along long paths in few rounds. Rounds
-    are cached; every ``checkpoint_every`` rounds the labels are
-    checkpointed to cut the lineage.
+    reachable too), so labels travel along long paths in few rounds. The
+    labels are checkpointed to the shared folder every ``checkpoint_every``
+    rounds (every round by default): this keeps each round's plan as small
+    as the first, and a lost executor never replays earlier rounds.
     """
     checkpoint_root(nodes.sparkSession)
     known = nodes.select("node").distinct()
