@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from layerline.session import checkpoint_root
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` from a cached copy, so writing the checkpoint does not recompute it."""
+    df.cache()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
                          checkpoint_every: int = 1) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
@@ -38,8 +46,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
          .where(F.col("src") != F.col("dst")))
     pairs = e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     adjacency = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = known.select("node", F.col("node").alias("component")).checkpoint()
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+    adjacency = _checkpointed(adjacency)
+    labels = _checkpointed(known.select("node", F.col("node").alias("component")))
     held = None
     for round_no in range(1, max_rounds + 1):
         offered = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")
@@ -50,7 +59,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         hops = stepped.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
         updated = (stepped.join(hops, "component", "left")
                    .select("node", "_old", F.least("component", F.coalesce("_hop", "component")).alias("component")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
+        updated = _checkpointed(updated) if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("component") < F.col("_old")).count()
         if held is not None:
             held.unpersist()

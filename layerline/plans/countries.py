@@ -207,9 +207,10 @@ def language_country_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def border_components(spark: SparkSession, base: str) -> DataFrame:
     """Countries grouped into land-connected components through their border lists."""
-    history = load_countries(spark, base).select("code_iso3", "borders")
+    history = load_countries(spark, base).select("code_iso3", "borders").cache()
     nodes = history.select(F.col("code_iso3").alias("node"))
     edges = history.select(F.col("code_iso3").alias("src"), F.explode("borders").alias("dst"))
     comp = connected_components(nodes, edges)
+    history.unpersist()
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("code_iso3"), "component", "size")
