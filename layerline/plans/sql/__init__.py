@@ -65,6 +65,11 @@ QUERY_SQL = {
     "language_country_counts": "country_language_counts",
     "lookup_countries": "country_name_lookup",
     "quarantine_country_records": "rejected_country_records",
+    "quality_report": "staging_quality",
+    "extraction_counts": "run_feed_extraction_counts",
+    "completeness_probe": "country_completeness",
+    "top_regions": "region_rankings",
+    "staging_drift": "last_run_population_drift",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
