@@ -70,6 +70,10 @@ QUERY_SQL = {
     "completeness_probe": "country_completeness",
     "top_regions": "region_rankings",
     "staging_drift": "last_run_population_drift",
+    "recent_for_station": "busiest_station_recent_rows",
+    "search_stations": "stations_named_centro",
+    "stations_in_bounds": "stations_in_box",
+    "enrich_with_country": "air_quality_with_country",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
