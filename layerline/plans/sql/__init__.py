@@ -74,6 +74,7 @@ QUERY_SQL = {
     "search_stations": "stations_named_centro",
     "stations_in_bounds": "stations_in_box",
     "enrich_with_country": "air_quality_with_country",
+    "load_region_stats": "region_statistics_history",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
