@@ -75,6 +75,8 @@ QUERY_SQL = {
     "stations_in_bounds": "stations_in_box",
     "enrich_with_country": "air_quality_with_country",
     "load_region_stats": "region_statistics_history",
+    "read_country_payloads": "parsed_country_payloads",
+    "flatten_weather": "flattened_weather_calls",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
