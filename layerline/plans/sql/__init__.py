@@ -77,6 +77,9 @@ QUERY_SQL = {
     "load_region_stats": "region_statistics_history",
     "read_country_payloads": "parsed_country_payloads",
     "flatten_weather": "flattened_weather_calls",
+    "filter_valid_measurements": "valid_air_quality_measurements",
+    "conform_to_schema": "air_quality_schema_violations",
+    "flatten_air_quality": "flattened_air_quality_calls",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
