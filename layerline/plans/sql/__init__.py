@@ -80,6 +80,10 @@ QUERY_SQL = {
     "filter_valid_measurements": "valid_air_quality_measurements",
     "conform_to_schema": "air_quality_schema_violations",
     "flatten_air_quality": "flattened_air_quality_calls",
+    "table_freshness": "loaded_table_freshness",
+    "backflow_alerts": "heavy_backflow_days",
+    "stream_backflow_alerts": "heavy_backflow_days",
+    "weather_append_counts": "weather_run_append_counts",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
