@@ -84,6 +84,7 @@ QUERY_SQL = {
     "backflow_alerts": "heavy_backflow_days",
     "stream_backflow_alerts": "heavy_backflow_days",
     "weather_append_counts": "weather_run_append_counts",
+    "latest_for_run": "last_run_inserted_rows",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
