@@ -1,11 +1,10 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every node starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours until
-no label changes. Each round is two joins and an aggregation; the labels
-are checkpointed to the shared checkpoint folder every round so the plan
-stays short however many rounds the graph needs. Only a count of changed
-labels reaches the driver.
+Each round contracts the graph: every node joins the neighbour (or itself)
+that comes first in a random order, and the edges are renamed to the nodes
+joined. A new order each round makes the graph shrink by a constant factor on
+average, whatever its shape, so a long path takes a logarithmic number of
+rounds and a star takes one or two. Rounds go on until no edge is left.
 """
 
 from __future__ import annotations
@@ -13,58 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerline.session import checkpoint_root
+from layerline.session import stored
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` from a cached copy, so writing the checkpoint does not recompute it."""
-    df.cache()
-    out = df.checkpoint()
-    df.unpersist()
-    return out
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id reachable from it.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
     Edges are undirected; an edge naming a node absent from ``nodes`` is
     ignored. Returns ``node`` and ``component``.
 
-    Each round a node takes the smallest label among itself and its
-    neighbours, then the label of its label (pointer jumping, which is
-    reachable too), so labels travel along long paths in few rounds. The
-    labels are checkpointed to the shared folder every ``checkpoint_every``
-    rounds (every round by default): this keeps each round's plan as small
-    as the first, and a lost executor never replays earlier rounds.
+    Choosing a neighbour is an aggregation, so a node with very many edges is
+    reduced before the shuffle; the joins that rename edges are ones that
+    adaptive execution can split.
     """
-    checkpoint_root(nodes.sparkSession)
-    known = nodes.select("node").distinct()
-    e = (edges.join(known.withColumnRenamed("node", "src"), "src", "left_semi")
-         .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")
-         .where(F.col("src") != F.col("dst")))
-    pairs = e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    adjacency = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    adjacency = _checkpointed(adjacency)
-    labels = _checkpointed(known.select("node", F.col("node").alias("component")))
-    held = None
-    for round_no in range(1, max_rounds + 1):
-        offered = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("_offer")))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.col("component").alias("_old"),
-            F.least("component", F.coalesce("_offer", "component")).alias("component"))
-        hops = stepped.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
-        updated = (stepped.join(hops, "component", "left")
-                   .select("node", "_old", F.least("component", F.coalesce("_hop", "component")).alias("component")))
-        updated = _checkpointed(updated) if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("component") < F.col("_old")).count()
-        if held is not None:
-            held.unpersist()
-        held = updated
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    return labels
+    known = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    pairs = stored(_distinct_pairs(edges.join(known.withColumnRenamed("node", "src"), "src", "left_semi")
+                                   .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")), "graph-edges")
+    joined, number = None, 0
+    while not pairs.isEmpty():
+        order = lambda c: F.struct(F.xxhash64(F.lit(number), c).alias("turn"), F.col(c).alias("node"))
+        ends = pairs.select("src", "dst").union(pairs.select("dst", "src"))
+        choice = ends.groupBy("src").agg(F.min(order("dst")).alias("near"))
+        step = stored(choice.select(F.col("src").alias("node"), F.least("near", order("src"))["node"].alias("label")), "graph-labels")
+        if joined is None:
+            joined = step
+        else:
+            further = step.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+            joined = stored(joined.join(further, "label", "left").select("node", F.coalesce("_next", "label").alias("label")), "graph-joined")
+        renamed = (pairs.join(step.select(F.col("node").alias("src"), F.col("label").alias("a")), "src")
+                   .join(step.select(F.col("node").alias("dst"), F.col("label").alias("b")), "dst"))
+        pairs = stored(_distinct_pairs(renamed.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "graph-edges")
+        number += 1
+    if joined is None:
+        return known.select("node", F.col("node").alias("component"))
+    smallest = joined.groupBy("label").agg(F.min("node").alias("component"))
+    found = joined.join(smallest, "label").select("node", "component")
+    return stored(known.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "graph-components")
+
+
+def _distinct_pairs(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
