@@ -154,6 +154,24 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: in
     return stored(full.mapInArrow(compare, f"src {kind}, dst {kind}"), "near-links")
 
 
+def own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """How many distinct shingles each text has that no other one has: ``id`` and ``own``, where there are any.
+
+    The rest bounds the text's intersection with any other, which settles most
+    pairs of unlike texts in a large group without comparing them.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, BLOCK):
+            sets = shingle_sets(batch.column(1).to_pylist(), words)
+            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    shingles = texts.select("id", "text").mapInArrow(spread, f"id {kind}, shingle long")
+    single = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    return single.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def link_sets(sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of similar sets: ``node`` and ``component`` for every set that shares a bucket with another.
 
@@ -181,8 +199,13 @@ def link_sets(sketches: DataFrame, docs: DataFrame, words: int, percent: int) ->
         rest = placed.join(apart, "bucket").where(F.col("component") != F.col("most"))
         if in_full:
             # What is still apart is compared in full: all of the smaller groups with all other groups.
-            other = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("_other"))
-            pairs = rest.select("bucket", F.col("id").alias("a"), "component").join(other, "bucket").where(F.col("component") != F.col("_other"))
+            own = own_shingles(texts.join(placed.join(apart, "bucket").select("id").distinct(), "id", "left_semi"), words)
+            sizes = stored(sketches.join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "near-sizes")
+            other = placed.join(apart.select("bucket"), "bucket").join(sizes, "id").select(
+                "bucket", F.col("id").alias("b"), F.col("component").alias("_other"), F.col("n").alias("m"), F.col("common").alias("_common"))
+            most = F.least("common", "_common")
+            pairs = rest.join(sizes, "id").withColumnRenamed("id", "a").join(other, "bucket").where(
+                (F.col("component") != F.col("_other")) & (most * 100 >= (F.col("n") + F.col("m") - most) * percent))
         else:
             # Each set outside its bucket's largest group is compared with the pivot that it shares most buckets with.
             votes = rest.groupBy("id", "pivot").agg(F.count("*").alias("votes")).groupBy("id").agg(F.max(F.struct("votes", "pivot")).alias("best"))
