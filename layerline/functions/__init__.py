@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import weakref
 
 from pyspark import SparkContext
 
@@ -14,13 +15,13 @@ def built_once(fn):
     unresolved expressions can be reused by any DataFrame of the same
     context, so they are built once per context and argument tuple.
     """
-    cache: dict = {}
+    caches: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
     @functools.wraps(fn)
     def wrapper(*args):
-        key = (id(SparkContext._active_spark_context), args)
-        if key not in cache:
-            cache[key] = fn(*args)
-        return cache[key]
+        cache = caches.setdefault(SparkContext._active_spark_context, {})
+        if args not in cache:
+            cache[args] = fn(*args)
+        return cache[args]
 
     return wrapper

@@ -11,12 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END = "~end~"
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse(text: Column) -> Column:
-    """The JSON text as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON text as a variant; NULL when it is not valid JSON from end to end.
+
+    The parser ignores whatever follows a complete value. The text is
+    therefore parsed as the first element of an array, and the value counts
+    only if the second element, appended here, is found behind it. A text
+    that repeats a key within one object is not valid.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    first = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == END, F.variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(whole), first)[0]
 
 
 def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
@@ -28,22 +37,7 @@ def with_parsed(df: DataFrame, text_col: str, name: str = "v") -> DataFrame:
     same text once per condition. Row count is unchanged (unparsable text
     gives a NULL variant).
     """
-    return spread(df).select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores before CPU-heavy parsing.
-
-    A landed table with fewer input splits than the session's default
-    parallelism (one Parquet row group, say) would be parsed by that many
-    tasks only; it is redistributed round-robin first. An input with enough
-    splits, as any large table has, is returned unchanged, so this never
-    adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(name))
 
 
 def is_object(v: Column) -> Column:

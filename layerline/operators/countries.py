@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerline.functions.numeric import mean_rounded_twice, round_to_decimal
+from layerline.functions.text import trimmed
 from layerline.operators.loads import keep_one
 from layerline.sources.country_feed import BASIC_COLUMNS, COUNTRY_ATTRIBUTES, CULTURE_COLUMNS, GEO_COLUMNS
 
@@ -144,7 +145,7 @@ def lookup_countries(history: DataFrame, by: str, value: str) -> DataFrame:
 
 def capital_lookup_keys(history: DataFrame) -> DataFrame:
     """Distinct (lower-cased, trimmed first capital, ISO2) request keys, ordered by capital."""
-    capital = F.lower(F.trim(F.get(F.col("capital"), 0)))
+    capital = F.lower(trimmed(F.get(F.col("capital"), 0)))
     return (history.select(capital.alias("capital"), "code_iso2")
             .where(F.col("capital").isNotNull() & (F.col("capital") != "") & F.col("code_iso2").isNotNull())
             .distinct())

@@ -98,12 +98,11 @@ def upsert_versioned(target: DataFrame | None, source: DataFrame, keys: Sequence
 
 def merge_versioned(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
                     attributes: Sequence[str]) -> DataFrame:
-    """A versioned history combined with ``replay_versioned`` of later batches.
+    """A versioned history combined with ``replay_versioned`` of other batches, earlier or later ones.
 
-    A key in ``delta`` takes its attributes and ``last_updated_at`` from the
-    delta, keeps its stored ``first_loaded_at`` and adds the delta's version
-    count; other keys are unchanged. Equal to applying each later batch with
-    ``upsert_versioned``.
+    A key in both takes its attributes from the side updated last, the
+    earliest first time, the latest update time and the sum of the versions,
+    so the order in which batches arrive doesn't matter.
     """
     if target is None:
         return delta.select(*keys, *attributes, "first_loaded_at", "last_updated_at", "version")
@@ -112,12 +111,12 @@ def merge_versioned(target: DataFrame | None, delta: DataFrame, keys: Sequence[s
                         F.col("version").alias("_old_version"))
     new = delta.withColumn("_in_delta", F.lit(True))
     both = old.join(new, list(keys), "full_outer")
-    present = F.coalesce(F.col("_in_delta"), F.lit(False))
+    newer = F.col("_in_delta").isNotNull() & F.coalesce(F.col("last_updated_at") >= F.col("_old_last"), F.lit(True))
     return both.select(
         *keys,
-        *[F.when(present, F.col(a)).otherwise(F.col(f"_old_{a}")).alias(a) for a in attributes],
-        F.coalesce(F.col("_old_first"), F.col("first_loaded_at")).alias("first_loaded_at"),
-        F.when(present, F.col("last_updated_at")).otherwise(F.col("_old_last")).alias("last_updated_at"),
+        *[F.when(newer, F.col(a)).otherwise(F.col(f"_old_{a}")).alias(a) for a in attributes],
+        F.least("_old_first", "first_loaded_at").alias("first_loaded_at"),
+        F.greatest("_old_last", "last_updated_at").alias("last_updated_at"),
         (F.coalesce(F.col("_old_version"), F.lit(0)) + F.coalesce(F.col("version"), F.lit(0))).cast("int")
         .alias("version"),
     )

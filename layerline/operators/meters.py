@@ -15,7 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerline.functions.json import parse
 from layerline.functions.labels import backflow_severity
+from layerline.functions.text import trimmed
 from layerline.operators.loads import consolidate_latest, first_run_counts
 from layerline.operators.sequences import asof_latest, with_previous
 
@@ -39,7 +41,7 @@ class MeterTable:
 
 
 def _trim(c: str) -> Column:
-    return F.trim(F.col(c))
+    return trimmed(c)
 
 
 SERIAL = {"meter_serial": lambda: _trim("meter_serial")}
@@ -225,9 +227,9 @@ def account_monthly_consumption(daily: DataFrame, meters: DataFrame, accounts: D
 
 def alarm_codes(alarm_days: DataFrame) -> DataFrame:
     """(meter, day, code) from daily alarm lists: JSON arrays parsed, codes trimmed and upper-cased."""
-    codes = F.from_json(F.col("alarm_types"), "array<string>")
+    codes = F.try_variant_get(parse(F.col("alarm_types")), "$", "array<string>")
     return (alarm_days.select("meter_serial", "alarm_date", F.explode(codes).alias("alarm_type"))
-            .select("meter_serial", "alarm_date", F.upper(F.trim("alarm_type")).alias("alarm_type"))
+            .select("meter_serial", "alarm_date", F.upper(trimmed("alarm_type")).alias("alarm_type"))
             .where(F.col("alarm_type").isNotNull() & (F.col("alarm_type") != "")))
 
 
@@ -247,7 +249,7 @@ def alarm_type_daily_counts(alarm_days: DataFrame, radio_alarms: DataFrame) -> D
 def route_members(routes: DataFrame) -> DataFrame:
     """(route_code, meter_serial) from the route lists, serials trimmed, each pair once."""
     return (routes.select("route_code", F.explode(F.array_distinct(
-        F.transform(F.coalesce("meter_serials", F.array().cast("array<string>")), lambda s: F.trim(s))))
+        F.transform(F.coalesce("meter_serials", F.array().cast("array<string>")), trimmed)))
         .alias("meter_serial"))
         .where(F.col("meter_serial").isNotNull() & (F.col("meter_serial") != "")))
 
@@ -289,7 +291,7 @@ def reporting_meters_daily(readings: Sequence[DataFrame], rsd: float = 0.01) ->
     """
     rows = None
     for df in readings:
-        part = df.select(F.trim("meter_serial").alias("meter_serial"), F.to_date("timestamp_utc").alias("day"))
+        part = df.select(trimmed("meter_serial").alias("meter_serial"), F.to_date("timestamp_utc").alias("day"))
         rows = part if rows is None else rows.unionByName(part)
     return (rows.where(F.col("meter_serial").isNotNull() & (F.col("meter_serial") != "") & F.col("day").isNotNull())
             .groupBy("day").agg(F.approx_count_distinct("meter_serial", rsd).alias("meters")))
@@ -308,8 +310,9 @@ def consumption_anomalies(daily: DataFrame, backflow: DataFrame, z: float = 3.0,
     """Meter-days that look abnormal: unusually high consumption or heavy reverse flow.
 
     - ``HIGH_CONSUMPTION``: a day's consumption more than ``z`` standard
-      deviations above the meter's mean daily consumption (meters with at
-      least ``min_days`` days with an index); a possible leak or burst.
+      deviations above the meter's mean daily consumption; a possible leak
+      or burst. A meter with fewer than ``min_days`` days with an index is
+      compared with all meters' consumption of the same day.
     - ``REVERSE_FLOW``: a consolidated backflow volume above 10 m3.
 
     Columns: ``meter_serial``, ``fecha``, ``kind``, ``value`` and the
@@ -320,9 +323,12 @@ def consumption_anomalies(daily: DataFrame, backflow: DataFrame, z: float = 3.0,
     stats = daily.groupBy("meter_serial").agg(
         F.avg("consumo_dia").alias("_mean"), F.stddev_samp("consumo_dia").alias("_sd"),
         F.count("consumo_dia").alias("_days"))
-    high = (daily.join(stats, "meter_serial")
-            .where((F.col("_days") >= min_days) & (F.col("_sd") > 0)
-                   & (F.col("consumo_dia") > F.col("_mean") + z * F.col("_sd")))
+    that_day = daily.groupBy("fecha").agg(F.avg("consumo_dia").alias("_day_mean"), F.stddev_samp("consumo_dia").alias("_day_sd"))
+    short = F.col("_days") < min_days
+    high = (daily.join(stats, "meter_serial").join(that_day, "fecha")
+            .withColumn("_mean", F.when(short, F.col("_day_mean")).otherwise(F.col("_mean")))
+            .withColumn("_sd", F.when(short, F.col("_day_sd")).otherwise(F.col("_sd")))
+            .where((F.col("_sd") > 0) & (F.col("consumo_dia") > F.col("_mean") + z * F.col("_sd")))
             .select("meter_serial", "fecha", F.lit("HIGH_CONSUMPTION").alias("kind"),
                     F.col("consumo_dia").cast("double").alias("value"), F.col("_mean").cast("double").alias("baseline")))
     reverse = (backflow.where(F.col("backflow_volume") > 10)

@@ -119,14 +119,19 @@ def _geo() -> list[Column]:
     ]
 
 
+def _map_or_empty(v: Column, path: str, kind: str) -> Column:
+    """The map at ``path``: empty when the field is absent, NULL when it is JSON null."""
+    return F.when(J.is_json_null(v, path), F.lit(None).cast(kind)).otherwise(
+        F.coalesce(J.get(v, path, kind), F.create_map().cast(kind)))
+
+
 @built_once
 def _culture() -> list[Column]:
     v = F.col("v")
     return [
         J.get(v, "$.ccn3", "string").alias("code_numeric"),
-        F.coalesce(J.get(v, "$.languages", "map<string,string>"),
-                   F.create_map().cast("map<string,string>")).alias("languages"),
-        F.coalesce(J.get(v, "$.currencies", CURRENCIES_TYPE), F.create_map().cast(CURRENCIES_TYPE)).alias("currencies"),
+        _map_or_empty(v, "$.languages", "map<string,string>").alias("languages"),
+        _map_or_empty(v, "$.currencies", CURRENCIES_TYPE).alias("currencies"),
         F.coalesce(J.get(v, "$.timezones", "array<string>"), F.array().cast("array<string>")).alias("timezones"),
         J.get(v, "$.flag", "string").alias("flag_emoji"),
         J.get(v, "$.flags.svg", "string").alias("flag_svg"),
@@ -194,7 +199,7 @@ def region_records(feed: DataFrame, regions: tuple[str, ...]) -> DataFrame:
     v = F.col("v")
     return (parsed.where(F.col("parsed") & J.get(v, "$.cca3", "string").isNotNull())
             .select("execution_id",
-                    F.substring(F.col("slice"), len(REGION_SLICE_PREFIX) + 1, 1000).alias("region"),
+                    F.col("slice").substr(F.lit(len(REGION_SLICE_PREFIX) + 1), F.length("slice")).alias("region"),
                     J.get(v, "$.population", "bigint").alias("population"),
                     J.get(v, "$.area", "decimal(38,17)").alias("area"),
                     J.get(v, "$.landlocked", "boolean").alias("landlocked"),
@@ -227,7 +232,7 @@ def request_for_slice(slice_col: Column) -> tuple[Column, Column]:
         fields = F.when(slice_col == name, F.lit(FIELD_SETS[name])).otherwise(fields)
     is_region = slice_col.startswith(REGION_SLICE_PREFIX)
     fields = F.when(is_region, F.lit(FIELD_SETS["lookup"])).otherwise(fields)
-    path = F.when(is_region, F.concat(F.lit("/region/"), F.substring(slice_col, len(REGION_SLICE_PREFIX) + 1, 1000))) \
+    path = F.when(is_region, F.concat(F.lit("/region/"), slice_col.substr(F.lit(len(REGION_SLICE_PREFIX) + 1), F.length(slice_col)))) \
         .otherwise(path)
     query = F.when(fields.isNotNull(), F.concat(path, F.lit("?fields="), fields)).otherwise(path)
     return query, F.split(fields, ",")

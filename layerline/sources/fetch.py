@@ -114,7 +114,7 @@ def fetch_responses(requests: DataFrame, transport_factory: Callable[[], Transpo
 def land_responses(responses: DataFrame, landing: AppendTable, execution_id: str) -> DataFrame:
     """Write one run's responses once under its run id and return the landed rows."""
     landing.write_unit(responses.withColumn("execution_id", F.lit(execution_id)), execution_id)
-    return landing.spark.read.parquet(f"{landing.root}/unit={execution_id}")
+    return landing.read_unit(execution_id)
 
 
 def path_segment(col: Column) -> Column:

@@ -6,14 +6,19 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from layerline.functions import json as J
 from layerline.functions.numeric import mean_rounded_twice
+from layerline.functions.text import trimmed
 from layerline.operators import countries as C
 from layerline.operators import meters as M
 from layerline.operators.loads import append_counts, append_new, merge_counts, upsert_overwrite, upsert_versioned
 from layerline.sources import api_calls as A
 from layerline.sources import country_feed as CF
+from layerline.streaming import batches as B
+from layerline.streaming.state import AppendTable
 
 T0 = dt.datetime(2025, 6, 1, 12, 0)
 
@@ -93,6 +98,49 @@ def aq_body(**data):
     return json.dumps({"status": "ok", "data": base})
 
 
+def test_polling_appends_each_measurement_once(spark, tmp_path):
+    table = lambda name: AppendTable(spark, str(tmp_path / name))
+    history, staging, rejected = table("history"), table("staging"), table("quarantine")
+    early, late = calls_rows(spark, [aq_body(aqi=11)]), calls_rows(spark, [aq_body(aqi=99), aq_body(aqi=98)]).where("call_id = 1")
+    load = lambda calls, unit: B.append_calls(calls, history, "air_quality", unit, staging, rejected)
+    assert load(late, "scheduled__2025-06-01T01:00:00+00:00")["inserted"] == 1
+    again = load(late, "0002")  # the station has nothing new
+    assert (again["status"], again["staged"], again["inserted"], again["duplicates"], again["total"]) == ("SUCCESS", 1, 0, 1, 1)
+    empty = load(late.limit(0), "0003")
+    assert (empty["status"], empty["staged"], empty["total"]) == ("NO_DATA", 0, 1)
+    assert load(early, "0004")["total"] == 1  # an earlier call lands last
+    assert [r.aqi for r in B.history_rows(history, "air_quality").collect()] == [11]
+    assert staging.read_unit("scheduled__2025-06-01T01:00:00+00:00").count() == 1 and staging.read_unit("0003").count() == 0
+
+
+def test_a_violation_fails_the_load_unless_it_is_quarantined(spark, tmp_path):
+    history, rejected = AppendTable(spark, str(tmp_path / "history")), AppendTable(spark, str(tmp_path / "quarantine"))
+    calls = calls_rows(spark, [aq_body(), aq_body(idx=None)])
+    with pytest.raises(B.SchemaViolations, match="station_id NOT_NULL"):
+        B.append_calls(calls, history, "air_quality", "1")
+    assert history.read() is None
+    assert B.append_calls(calls, history, "air_quality", "1", quarantine=rejected)["inserted"] == 1 and rejected.read().count() == 1
+
+
+def test_only_whole_json_texts_parse(spark):
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} junk', '{"a": 1}, {"b": 2}', '{"a": 1}]', "", None, "null", '{"a": 1, "a": 2}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", J.parse(F.col("t")).cast("string").alias("v"))
+    assert {r.i: r.v for r in rows.collect() if r.v is not None} == {0: '{"a":1}', 1: '{"a":1}'}
+
+
+def test_white_space_is_trimmed(spark):
+    row = spark.createDataFrame([("\t a b\r\n\u00a0",)], "t string").select(trimmed("t").alias("t")).first()
+    assert row.t == "a b"
+
+
+def test_culture_maps_tell_null_from_absent(spark):
+    feed = feed_rows(spark, [("culture", '{"cca3": "AAA", "languages": null, "currencies": {"EUR": {"name": "Euro", "symbol": "€"}}}'),
+                             ("culture", '{"cca3": "BBB", "languages": {"deu": "German"}}')])
+    rows = {r.code_iso3: r for r in CF.flatten_country_culture(feed).collect()}
+    assert rows["AAA"].languages is None and rows["BBB"].languages == {"deu": "German"}
+    assert rows["AAA"].currencies["EUR"].name == "Euro" and rows["BBB"].currencies == {} and rows["BBB"].timezones == []
+
+
 def test_valid_measurement_filter(spark):
     bodies = [aq_body(aqi="-"), json.dumps({"status": "error", "data": "Unknown station"}),
               aq_body(time={"tz": "+01:00"}), aq_body(aqi=0), aq_body(aqi=57.5)]

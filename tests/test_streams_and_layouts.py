@@ -36,12 +36,13 @@ def test_air_quality_stream_with_restart_equals_batch(spark, sf001_dir):
     calls = read_table(spark, sf001_dir, "api_calls")
     land_in_parts(calls, os.path.join(landing, "api_calls.parquet"), "called_at", 4)
     history = AppendTable(spark, os.path.join(work, "history"))
+    rejected = AppendTable(spark, os.path.join(work, "quarantine"))
     checkpoint = os.path.join(work, "_checkpoint")
     stream = read_stream(spark, landing, "api_calls", max_files_per_trigger=1)
     seen = []
 
     def apply(df, unit):
-        seen.append(B.append_calls(df, history, "air_quality", unit))
+        seen.append(B.append_calls(df, history, "air_quality", unit, quarantine=rejected))
 
     # first run stops after two micro-batches have committed
     q = (stream.writeStream.foreachBatch(lambda df, i: apply(df, f"{i:010d}"))
@@ -51,14 +52,14 @@ def test_air_quality_stream_with_restart_equals_batch(spark, sf001_dir):
     q.stop()
     # the restart resumes from the checkpoint, and a replayed batch only overwrites its own folder
     run_batches(read_stream(spark, landing, "api_calls", max_files_per_trigger=1), apply, checkpoint).awaitTermination()
-    got = history.read().select(*time_series.A.AIR_QUALITY_COLUMNS)
+    got = B.history_rows(history, "air_quality")
     expected = time_series.load_air_quality(spark, sf001_dir)
     assert sorted(got.collect()) == sorted(expected.collect())
     assert all(s["staged"] == s["inserted"] + s["duplicates"] for s in seen)
     # applying a batch again is harmless
     unit = history.units()[0]
-    B.append_calls(read_table(spark, landing, "api_calls"), history, "air_quality", unit)
-    assert history.read().count() == expected.count()
+    B.append_calls(read_table(spark, landing, "api_calls"), history, "air_quality", unit, quarantine=rejected)
+    assert B.history_rows(history, "air_quality").count() == expected.count()
 
 
 def test_country_upsert_replay_does_not_raise_versions(spark, sf001_dir):
@@ -71,8 +72,12 @@ def test_country_upsert_replay_does_not_raise_versions(spark, sf001_dir):
     B.upsert_country_runs(first_half, state)
     B.upsert_country_runs(first_half, state)  # a replayed batch
     B.upsert_country_runs(joined, state)  # overlaps the applied runs
-    expected = countries.load_countries(spark, sf001_dir)
-    assert sorted(state.rows().collect()) == sorted(expected.collect())
+    expected = sorted(countries.load_countries(spark, sf001_dir).collect())
+    assert sorted(state.rows().collect()) == expected
+    backwards = SnapshotState(spark, os.path.join(work, "backwards"))
+    for part in (runs[len(runs) // 2:], runs[: len(runs) // 2]):  # the newest runs arrive first
+        B.upsert_country_runs(joined.where(F.col("execution_id").isin(part)), backwards)
+    assert sorted(backwards.rows().collect()) == expected
 
 
 def test_telemetry_consolidation_in_batches_equals_whole(spark, sf001_dir):
