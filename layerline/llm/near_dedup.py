@@ -207,9 +207,8 @@ def link_sets(sketches: DataFrame, docs: DataFrame, words: int, percent: int) ->
             pairs = rest.join(sizes, "id").withColumnRenamed("id", "a").join(other, "bucket").where(
                 (F.col("component") != F.col("_other")) & (most * 100 >= (F.col("n") + F.col("m") - most) * percent))
         else:
-            # Each set outside its bucket's largest group is compared with the pivot that it shares most buckets with.
-            votes = rest.groupBy("id", "pivot").agg(F.count("*").alias("votes")).groupBy("id").agg(F.max(F.struct("votes", "pivot")).alias("best"))
-            pairs = votes.select(F.col("id").alias("a"), F.col("best.pivot").alias("b"))
+            # Each set outside its buckets' largest groups is compared with their pivots, one in each bucket at most.
+            pairs = rest.select(F.col("id").alias("a"), F.col("pivot").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
         found = None if pairs.isEmpty() else _verified(pairs, sketches, texts, words, percent)
