@@ -12,6 +12,7 @@ are gathered; documents are never sorted or moved to decide who is taken.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -167,21 +168,25 @@ def block_of(place: Column, blocks: Column) -> Column:
     return F.floor(place * blocks.cast("double") / float(1 << ORDER_BITS)).cast("long")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), levels: int = 4, blocks_per_shard: int = 32,
+def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), shard_words: int = 2_000_000, blocks_per_shard: int = 32,
                 seed: int = 0, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Say how often, and into which of ``2 ** levels`` shards, each document of ``docs`` is taken.
+    """Say how often, and into which output shards, each document of ``docs`` is taken.
 
     Returns one row per row of ``docs``: ``row`` (all its columns), ``size``
     (words), ``source_size``, ``target`` and ``shards``, which has an entry for
     each time that the document is taken, three at most. The same input gives
     the same mix. Null sources are a source of their own, and null and empty
     texts have size 0. Rows with equal id and text are taken alike.
-    ``levels`` and ``blocks_per_shard`` set how finely the mix is dealt.
+    There are as many shards, a power of two, as it takes for none to have many
+    more than ``shard_words`` words; ``blocks_per_shard`` sets how finely the mix is dealt.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 64 - ORDER_BITS)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source_col).alias("source"),
                        word_count(F.col(text_col)).alias("size"), place.alias("place"))
-    plan = plan_mix(stored(rows.select("source", "size", "place"), "mix-sizes"), weights, levels, blocks_per_shard, seed)
+    sizes = stored(rows.select("source", "size", "place"), "mix-sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    levels = max(0, math.ceil(math.log2(max(1, total) / shard_words)))
+    plan = plan_mix(sizes, weights, levels, blocks_per_shard, seed)
     plan = plan.withColumnRenamed("source", "_source")
     taken = F.col("readings") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)
     block = block_of(F.col("place"), F.col("blocks"))

@@ -44,8 +44,8 @@ def test_quotas_are_split_exactly_and_evenly(spark):
 def test_sources_come_near_their_targets(documents):
     rows = [(i, " ".join(["w"] * (i * 7 % 40)), None, "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     rows += [(5000, None, None, "d"), (5001, "one two\tthree x", None, "e"), (1, rows[1][1], None, "b")]
-    mix = mix_sources(documents(rows))
-    first, again = mix.collect(), mix_sources(documents(rows)).collect()
+    mix = mix_sources(documents(rows), shard_words=5000)
+    first, again = mix.collect(), mix_sources(documents(rows), shard_words=5000).collect()
     assert len(first) == len(rows) and sorted(map(repr, first)) == sorted(map(repr, again))
     sizes, taken, target = defaultdict(int), defaultdict(int), {}
     for r in first:
