@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.llm.staging import bounded
@@ -29,6 +29,8 @@ MANTISSA_BITS = 10
 #: Candidates go on to the exact check unless their estimate is this many standard errors too low.
 STANDARD_ERRORS = 5
 PIVOT_ROUNDS = 3
+#: A shingle that no more texts than this have is rare: all pairs of texts that share it may be looked at.
+RARE = 4
 BLOCK = 1 << 20
 
 _RANDOM = np.random.default_rng(11)
@@ -154,12 +156,8 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: in
     return stored(full.mapInArrow(compare, f"src {kind}, dst {kind}"), "near-links")
 
 
-def own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """How many distinct shingles each text has that no other one has: ``id`` and ``own``, where there are any.
-
-    The rest bounds the text's intersection with any other, which settles most
-    pairs of unlike texts in a large group without comparing them.
-    """
+def rare_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingle`` for each distinct shingle that at most ``RARE`` of the texts have."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, BLOCK):
             sets = shingle_sets(batch.column(1).to_pylist(), words)
@@ -168,8 +166,39 @@ def own_shingles(texts: DataFrame, words: int) -> DataFrame:
 
     kind = texts.schema["id"].dataType.simpleString()
     shingles = texts.select("id", "text").mapInArrow(spread, f"id {kind}, shingle long")
-    single = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-    return single.groupBy("id").agg(F.count("*").alias("own"))
+    few = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
+    return shingles.join(few.select("shingle"), "shingle")
+
+
+def possible_pairs(members: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets from different components that can be similar enough, by their rare shingles.
+
+    ``members`` has the ``id`` of the sets in each ``bucket`` and whether a set
+    is ``outside`` the bucket's largest component; ``sets`` has the ``id``,
+    ``component`` and size ``n`` of each. Two sets have in common the rare
+    shingles they share, which are few enough to be joined, and at most all
+    others of the smaller set. This bound loses no similar pair, and settles
+    most pairs of unlike texts in a large group. A pair comes from the first
+    bucket that it shares only.
+    """
+    rare = stored(rare_shingles(texts.join(members.select("id").distinct(), "id", "left_semi"), words), "near-rare")
+    held = rare.groupBy("id").agg(F.count("*").alias("held"))
+    buckets = members.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))  # one of each band at most
+    sets = stored(sets.join(buckets, "id").join(held, "id", "left").select(
+        "id", "component", "n", "buckets", (F.col("n") - F.coalesce("held", F.lit(0))).alias("others")), "near-sizes")
+    first, second = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in sets.columns]) for side in "ab")
+
+    def possible(shared: Column) -> Column:
+        most = shared + F.least("others_a", "others_b")
+        return (F.col("component_a") != F.col("component_b")) & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
+
+    first_shared = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
+    in_bucket = members.where("outside").select("bucket", F.col("id").alias("id_a")).join(first, "id_a").join(
+        members.select("bucket", "outside", F.col("id").alias("id_b")).join(second, "id_b"), "bucket").where(
+        possible(F.lit(0)) & (~F.col("outside") | (F.col("id_a") < F.col("id_b"))) & first_shared)
+    sharing = rare.withColumnRenamed("id", "id_a").join(rare.withColumnRenamed("id", "id_b"), "shingle").where("id_a < id_b")
+    sharing = sharing.groupBy("id_a", "id_b").agg(F.count("*").alias("shared")).join(first, "id_a").join(second, "id_b").where(possible(F.col("shared")))
+    return in_bucket.select("id_a", "id_b").unionByName(sharing.select("id_a", "id_b")).toDF("a", "b")
 
 
 def link_sets(sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -199,13 +228,9 @@ def link_sets(sketches: DataFrame, docs: DataFrame, words: int, percent: int) ->
         rest = placed.join(apart, "bucket").where(F.col("component") != F.col("most"))
         if in_full:
             # What is still apart is compared in full: all of the smaller groups with all other groups.
-            own = own_shingles(texts.join(placed.join(apart, "bucket").select("id").distinct(), "id", "left_semi"), words)
-            sizes = stored(sketches.join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "near-sizes")
-            other = placed.join(apart.select("bucket"), "bucket").join(sizes, "id").select(
-                "bucket", F.col("id").alias("b"), F.col("component").alias("_other"), F.col("n").alias("m"), F.col("common").alias("_common"))
-            most = F.least("common", "_common")
-            pairs = rest.join(sizes, "id").withColumnRenamed("id", "a").join(other, "bucket").where(
-                (F.col("component") != F.col("_other")) & (most * 100 >= (F.col("n") + F.col("m") - most) * percent))
+            together = placed.join(apart, "bucket").select("bucket", "id", (F.col("component") != F.col("most")).alias("outside"))
+            sets = sketches.join(labels.withColumnRenamed("node", "id"), "id").select("id", "component", "n")
+            pairs = possible_pairs(together, sets, texts, words, percent)
         else:
             # Each set outside its buckets' largest groups is compared with their pivots, one in each bucket at most.
             pairs = rest.select(F.col("id").alias("a"), F.col("pivot").alias("b"))
