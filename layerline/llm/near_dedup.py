@@ -5,8 +5,9 @@ zeros of the smallest hash and the bits that follow them, 16 bits in all. Bands
 of registers put documents into buckets; the registers then estimate the
 similarity of candidates, corrected for chance collisions, and the full shingle
 sets decide. Documents with equal sets are one from the start. In a bucket,
-documents are first compared with single pivots, and later only across groups
-that are still apart, so a large group of copies never meets in all its pairs.
+documents are first compared with a single pivot. Those still apart are told
+apart by their differences from a common reference, so a large group of copies
+never meets in all its pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerline.llm.staging import bounded
@@ -28,9 +29,6 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Candidates go on to the exact check unless their estimate is this many standard errors too low.
 STANDARD_ERRORS = 5
-PIVOT_ROUNDS = 3
-#: A shingle that no more texts than this have is rare: all pairs of texts that share it may be looked at.
-RARE = 4
 BLOCK = 1 << 20
 
 _RANDOM = np.random.default_rng(11)
@@ -156,96 +154,109 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: in
     return stored(full.mapInArrow(compare, f"src {kind}, dst {kind}"), "near-links")
 
 
-def rare_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``shingle`` for each distinct shingle that at most ``RARE`` of the texts have."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, BLOCK):
-            sets = shingle_sets(batch.column(1).to_pylist(), words)
-            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], names=["id", "shingle"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    shingles = texts.select("id", "text").mapInArrow(spread, f"id {kind}, shingle long")
-    few = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
-    return shingles.join(few.select("shingle"), "shingle")
-
+def differences(asked: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The shingles that only one of each set and its reference has.
 
-def possible_pairs(members: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets from different components that can be similar enough, by their rare shingles.
-
-    ``members`` has the ``id`` of the sets in each ``bucket`` and whether a set
-    is ``outside`` the bucket's largest component; ``sets`` has the ``id``,
-    ``component`` and size ``n`` of each. Two sets have in common the rare
-    shingles they share, which are few enough to be joined, and at most all
-    others of the smaller set. This bound loses no similar pair, and settles
-    most pairs of unlike texts in a large group. A pair comes from the first
-    bucket that it shares only.
+    ``asked`` has ``id``, ``ref``, the ``component`` of the set and whether that
+    is ``outside`` the component of ``ref``. A row returned has these, the sizes ``n``
+    and ``m`` of the two sets, the number ``d`` of differences and one ``shingle`` of them; a null ``shingle``
+    says that the set is similar to its reference after all, and is no longer outside.
+    """
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, BLOCK):
+            refs = dict(zip(batch.column(1).to_pylist(), batch.column(5).to_pylist(), strict=True))
+            refs = dict(zip(refs, shingle_sets(list(refs.values()), words), strict=True))
+            sets, others = shingle_sets(batch.column(4).to_pylist(), words), [refs[r] for r in batch.column(1).to_pylist()]
+            apart = [np.setxor1d(x, y, True) for x, y in zip(sets, others, strict=True)]
+            n, m, d = (np.array([len(x) for x in kind], np.int64) for kind in (sets, others, apart))
+            outside = np.array(batch.column(3).to_pylist(), bool)
+            alike = outside & (d * (100 + percent) <= (n + m) * (100 - percent))
+            linked = np.flatnonzero(alike)
+            at = np.concatenate([linked, np.repeat(np.arange(len(sets)), d)])
+            shingles = pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(np.concatenate(apart).view(np.int64))])
+            yield pa.record_batch([*batch.select([0, 1, 2]).take(pa.array(at)).columns, *(pa.array(c[at]) for c in (outside & ~alike, n, m, d)), shingles],
+                                  names=["id", "ref", "component", "outside", "n", "m", "d", "shingle"])
+
+    kind = asked.schema["id"].dataType.simpleString()
+    whole = asked.join(texts.select("id", "text"), "id").join(texts.select(F.col("id").alias("ref"), F.col("text").alias("ref_text")), "ref")
+    return whole.select("id", "ref", "component", "outside", "text", "ref_text").mapInArrow(
+        differ, f"id {kind}, ref {kind}, component {kind}, outside boolean, n long, m long, d long, shingle long")
+
+
+def pairs_left(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets in different components that can be similar, by their ``differences`` from one reference.
+
+    Sets of n and m shingles are similar if they differ in at most c (n + m)
+    shingles, c = (100 - percent) / (100 + percent). A set outside differs from
+    the reference in more, so it is similar only to sets that share some of its
+    differences. With all differences in one order, two sets with s in common
+    share one among their first d - s + 1, and enough must follow it in both.
+    Differences that one component has alone come first, then the rarest.
     """
-    rare = stored(rare_shingles(texts.join(members.select("id").distinct(), "id", "left_semi"), words), "near-rare")
-    held = rare.groupBy("id").agg(F.count("*").alias("held"))
-    buckets = members.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))  # one of each band at most
-    sets = stored(sets.join(buckets, "id").join(held, "id", "left").select(
-        "id", "component", "n", "buckets", (F.col("n") - F.coalesce("held", F.lit(0))).alias("others")), "near-sizes")
-    first, second = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in sets.columns]) for side in "ab")
-
-    def possible(shared: Column) -> Column:
-        most = shared + F.least("others_a", "others_b")
-        return (F.col("component_a") != F.col("component_b")) & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
-
-    first_shared = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
-    in_bucket = members.where("outside").select("bucket", F.col("id").alias("id_a")).join(first, "id_a").join(
-        members.select("bucket", "outside", F.col("id").alias("id_b")).join(second, "id_b"), "bucket").where(
-        possible(F.lit(0)) & (~F.col("outside") | (F.col("id_a") < F.col("id_b"))) & first_shared)
-    sharing = rare.withColumnRenamed("id", "id_a").join(rare.withColumnRenamed("id", "id_b"), "shingle").where("id_a < id_b")
-    sharing = sharing.groupBy("id_a", "id_b").agg(F.count("*").alias("shared")).join(first, "id_a").join(second, "id_b").where(possible(F.col("shared")))
-    return in_bucket.select("id_a", "id_b").unionByName(sharing.select("id_a", "id_b")).toDF("a", "b")
+    c = (100 - percent) / (100 + percent)
+    crossing = apart.groupBy("ref", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                   F.max("outside").alias("some"), F.count("*").alias("holders")).where("low < high and some")
+    rarest = Window.partitionBy("ref", "id").orderBy(F.desc("holders"), "shingle")
+    placed = apart.join(crossing.select("ref", "shingle", "holders"), ["ref", "shingle"]).withColumn("later", F.row_number().over(rarest) - 1)
+    # The least that a set has in common with a similar one: if one of the two is outside, and if this one is.
+    either = F.floor((F.col("d") + c * (F.col("m") - F.col("n"))) / 2 - 1e-9) + 1
+    own = F.greatest(F.lit(1), F.ceil(F.col("d") - c * (1 + 100 / percent) * F.col("n") - 1e-9))
+    placed = stored(placed.withColumn("either", either).withColumn("own", own).where(
+        F.col("later") + 1 >= F.when(F.col("outside"), F.col("own")).otherwise(F.col("either"))), "near-crossing")
+    outer, inner = placed.where("outside"), placed.where("not outside")
+    strict = outer.where("later + 1 >= greatest(own, either)")
+
+    def meet(some: DataFrame, others: DataFrame) -> DataFrame:
+        first, second = (t.select("ref", "shingle", *[F.col(x).alias(f"{x}_{side}") for x in ("id", "component", "n", "d", "later")])
+                         for t, side in ((some, "a"), (others, "b")))
+        differ = F.col("d_a") + F.col("d_b") - 2 * (1 + F.least("later_a", "later_b"))
+        return first.join(second, ["ref", "shingle"]).where(
+            (F.col("component_a") != F.col("component_b")) & (differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+
+    both = meet(outer, inner).unionByName(meet(strict, strict).where("id_a < id_b"))
+    return both.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def link_sets(sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of similar sets: ``node`` and ``component`` for every set that shares a bucket with another.
 
     ``sketches`` has one row per set (``id``, ``n``, ``registers``) and ``docs`` the ``id`` and ``text`` of at least those.
+    A set's ``company`` is the number of sets in its buckets. The original of many edited copies has the most, and is
+    similar to most of them, so each bucket is first compared with its member of most company.
     """
     width = ROWS * 2
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                        lambda band: F.xxhash64(band, F.substring(F.col("registers"), band * width + 1, F.lit(width))))
     bands = sketches.select("id", F.explode(keys).alias("bucket"))
-    shared = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(bands.join(shared.select("bucket"), "bucket"), "near-buckets")
-    nodes = members.select(F.col("id").alias("node")).distinct()
-    known = nodes.select(F.col("node").alias("id"))
-    sketches = stored(sketches.join(known, "id", "left_semi"), "near-sketches")
-    texts = stored(docs.join(known, "id", "left_semi").dropDuplicates(["id"]), "near-texts")
-    labels, links, tried = nodes.withColumn("component", F.col("node")), None, None
-    number, in_full = 0, False
-    while True:
-        placed = members.join(labels.withColumnRenamed("node", "id"), "id")
-        turn = F.struct(F.xxhash64("id", F.lit(number)), "id")
-        groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(turn).alias("first"))
-        largest = groups.groupBy("bucket").agg(
-            F.max(F.struct("size", "component", F.col("first.id").alias("pivot"))).alias("most"), F.count("*").alias("groups"))
-        apart = largest.where("groups > 1").select("bucket", "most.pivot", F.col("most.component").alias("most"))
-        rest = placed.join(apart, "bucket").where(F.col("component") != F.col("most"))
-        if in_full:
-            # What is still apart is compared in full: all of the smaller groups with all other groups.
-            together = placed.join(apart, "bucket").select("bucket", "id", (F.col("component") != F.col("most")).alias("outside"))
-            sets = sketches.join(labels.withColumnRenamed("node", "id"), "id").select("id", "component", "n")
-            pairs = possible_pairs(together, sets, texts, words, percent)
-        else:
-            # Each set outside its buckets' largest groups is compared with their pivots, one in each bucket at most.
-            pairs = rest.select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        found = None if pairs.isEmpty() else _verified(pairs, sketches, texts, words, percent)
-        if found is not None:
-            tried = pairs if tried is None else tried.unionByName(pairs)
-            if not found.isEmpty():
-                links = found if links is None else links.unionByName(found)
-                labels = connected_components(nodes, links)
-        if in_full:
-            return labels
-        number += 1
-        in_full = found is None or number == PIVOT_ROUNDS
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(bands.join(shared, "bucket"), "near-buckets")
+    sketches = stored(sketches.join(members.groupBy("id").agg(F.sum("size").alias("company")), "id"), "near-sketches")
+    texts = stored(docs.join(sketches.select("id"), "id", "left_semi").dropDuplicates(["id"]), "near-texts")
+    nodes, sizes = sketches.select(F.col("id").alias("node")), sketches.select("id", "n", "registers")
+
+    central = F.max(F.struct("company", "id"))["id"]
+    pivots = members.join(sketches.select("id", "company"), "id").groupBy("bucket").agg(central.alias("pivot"))
+    pairs = members.join(pivots, "bucket").where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+    links = _verified(pairs.distinct(), sizes, texts, words, percent)
+    labels = connected_components(nodes, links)
+
+    # What is still apart in a bucket is told apart by its differences from one reference, a set of the largest component there.
+    # References are shared by sets of about one size in a component, so that few are needed and none is much longer than its sets.
+    kin = ["component", "scale"]
+    placed = stored(sketches.join(labels.withColumnRenamed("node", "id"), "id").select(
+        "id", "company", "component", F.floor(F.log2("n")).alias("scale")), "near-placed")
+    groups = members.where("size > 2").join(placed, "id")  # two alone have been compared
+    largest = groups.groupBy("bucket", *kin).agg(F.count("*").alias("sets")).groupBy("bucket").agg(
+        F.max(F.struct("sets", *kin)).alias("most"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    refs = placed.groupBy(*kin).agg(central.alias("ref")).withColumnRenamed("component", "home")
+    largest = largest.select("bucket", F.col("most.component").alias("home"), F.col("most.scale").alias("scale")).join(refs, ["home", "scale"])
+    asked = groups.select("bucket", "id", "component").join(largest.select("bucket", "ref", "home"), "bucket").select(
+        "id", "ref", "component", (F.col("component") != F.col("home")).alias("outside")).distinct()
+    apart = stored(differences(asked, texts, words, percent), "near-differences")
+    found = _verified(pairs_left(apart.where("shingle is not null"), percent), sizes, texts, words, percent)
+    direct = apart.where("shingle is null").select(F.col("id").alias("src"), F.col("ref").alias("dst"))
+    further = found.unionByName(direct)
+    return labels if further.isEmpty() else connected_components(nodes, links.unionByName(further))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
