@@ -85,6 +85,7 @@ QUERY_SQL = {
     "stream_backflow_alerts": "heavy_backflow_days",
     "weather_append_counts": "weather_run_append_counts",
     "latest_for_run": "last_run_inserted_rows",
+    "station_lookup": "current_station_and_city_readings",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")
