@@ -1,103 +1,131 @@
 """Remove passages of several lines that repeat across documents.
 
-A document's lines are cut into chunks where a rolling hash over the last line
-hashes says so. The cuts depend on nothing but the lines around them, so a
-passage is cut alike wherever it stands. Chunks are then grouped over all
-documents by their bytes, and only the first occurrence of each stays.
+From each line on, the shortest run of lines that makes a passage is taken, and
+likewise back from each line. These runs depend on nothing but their own lines,
+and those inside a longer passage cover all of it. So whatever two documents
+share is found whole, wherever it stands. Runs are grouped over all documents
+by a 128-bit cryptographic digest, and only the first occurrence of each stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerline.llm.staging import bounded
 
-WINDOW = 2
-#: One line in this many ends a chunk.
-DIVISOR = 4
-#: A line of as many words is a passage by itself and forms its own chunk.
+#: A line of as many words is a passage by itself.
 LONG_LINE = 40
-#: Shorter chunks, such as headings or lists of two words, may repeat.
+#: Several lines with fewer words, such as headings or lists of two words, may repeat.
 LEAST_WORDS = 10
-
-
-def line_chunks(lines: list[str]) -> Iterator[tuple[int, int]]:
-    """Cut ``lines`` into chunks; yields where each begins and ends."""
-    start, rolled, before = 0, 0, [0] * WINDOW
-    for i, line in enumerate(lines):
-        if line.count(" ") >= LONG_LINE - 1:
-            if start < i:
-                yield start, i
-            yield i, i + 1
-            start, rolled, before = i + 1, 0, [0] * WINDOW
-            continue
-        # The oldest line's hash leaves the sum as the new one enters.
-        hashed = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))
-        rolled = (rolled * 3 + hashed - before[i % WINDOW] * 3**WINDOW) % 2**64
-        before[i % WINDOW] = hashed
-        if (rolled >> 32) % DIVISOR == 0:
-            yield start, i + 1
-            start = i + 1
-    if start < len(lines):
-        yield start, len(lines)
-
-
-def text_chunks(text: str) -> Iterator[tuple[int, str, bool]]:
-    """A text's chunks: the number of their first line, their text, and if they go when they repeat."""
+#: A line of at most as many words between a repeated passage and other text stays: it may be that text's.
+HEADING_WORDS = 2
+
+
+def is_passage(lines: int, words: int) -> bool:
+    return words >= LONG_LINE or lines > 1 and words >= LEAST_WORDS
+
+
+def _words(line: str) -> int:
+    return line.count(" ") + 1
+
+
+def shortest_passages(lines: list[str]) -> list[tuple[int, int]]:
+    """Where the shortest passages from each line on and back from each line begin and end, in order."""
+    words = [_words(line) for line in lines]
+    spans = set()
+    stop = total = 0
+    for start in range(len(lines)):
+        while stop < len(lines) and not is_passage(stop - start, total):
+            total += words[stop]
+            stop += 1
+        if not is_passage(stop - start, total):
+            break
+        spans.add((start, stop))
+        total -= words[start]
+    start = total = 0
+    for stop in range(1, len(lines) + 1):
+        total += words[stop - 1]
+        while is_passage(stop - start - 1, total - words[start]):
+            total -= words[start]
+            start += 1
+        if is_passage(stop - start, total):
+            spans.add((start, stop))
+    return sorted(spans)
+
+
+def text_passages(lines: list[str]) -> Iterator[tuple[int, int, bytes]]:
+    """The shortest passages with the digests of their lines."""
+    digests = [blake2b(line.encode("utf-8", "surrogatepass"), digest_size=16).digest() for line in lines]
+    for start, stop in shortest_passages(lines):
+        yield start, stop, blake2b(b"".join(digests[start:stop]), digest_size=16).digest()
+
+
+def without_repeats(text: str, repeated: set[int]) -> str:
+    """``text`` without its passages numbered in ``repeated`` and those that repeat an earlier one of the text."""
     lines = text.split("\n")
-    for start, end in line_chunks(lines):
-        chunk = "\n".join(lines[start:end])
-        words = chunk.count(" ") + end - start
-        yield start, chunk, words >= LONG_LINE or end - start > 1 and words >= LEAST_WORDS
-
-
-def without_repeats(text: str, starts: set[int]) -> str:
-    """``text`` without the chunks that begin at ``starts`` and those that repeat an earlier one of the text."""
-    seen, kept = set(), []
-    for start, chunk, removable in text_chunks(text):
-        if not removable or start not in starts and chunk not in seen:
-            kept.append(chunk)
-        if removable:
-            seen.add(chunk)
+    first_stop: dict[bytes, int] = {}
+    gone = [False] * len(lines)
+    for number, (start, stop, digest) in enumerate(text_passages(lines)):
+        if first_stop.setdefault(digest, stop) <= start or number in repeated:
+            gone[start:stop] = [True] * (stop - start)
+    kept, at = [], 0
+    while at < len(lines):
+        start = at
+        while at < len(lines) and gone[at] == gone[start]:
+            at += 1
+        if not gone[start]:
+            kept += lines[start:at]
+            continue
+        first, last = start, at
+        while start and first < last and _words(lines[first]) <= HEADING_WORDS:
+            first += 1
+        while at < len(lines) and first < last and _words(lines[last - 1]) <= HEADING_WORDS:
+            last -= 1
+        if is_passage(last - first, sum(map(_words, lines[first:last]))):
+            kept += lines[start:first] + lines[last:at]
+        else:
+            kept += lines[start:at]
     return "\n".join(kept)
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks that a document with a smaller id has too: ``id`` and ``starts`` (their first lines)."""
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages that a document with a smaller id has too: ``id`` and ``numbers`` (which of its shortest passages)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            rows, starts, chunks = [], [], []
+            rows, numbers, digests = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                own = {chunk: start for start, chunk, removable in reversed(list(text_chunks(text or ""))) if removable}
+                own: dict[bytes, int] = {}
+                for number, (_, _, digest) in enumerate(text_passages((text or "").split("\n"))):
+                    own.setdefault(digest, number)
                 rows += [row] * len(own)
-                starts += own.values()
-                chunks += own
-            yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()),
-                                   pa.array(chunks, pa.string())], names=["id", "start", "chunk"])
+                numbers += own.values()
+                digests += own
+            yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()),
+                                   pa.array(digests, pa.binary())], names=["id", "number", "digest"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    chunks = docs.select(id_col, text_col).mapInArrow(cut, f"id {kind}, start int, chunk string")
-    key = F.struct(F.xxhash64("chunk").alias("a"), F.hash("chunk").alias("b"), F.length("chunk").alias("n")).alias("key")
-    # Grouping by the text itself compares the bytes; each task groups its own copies first.
-    groups = (chunks.groupBy("chunk").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").select(key, "first"))
-    return (chunks.select(key, "id", "start").join(groups, "key").where(F.col("id") != F.col("first"))
-            .groupBy("id").agg(F.collect_set("start").alias("starts")))
+    passages = docs.select(id_col, text_col).mapInArrow(cut, f"id {kind}, number int, digest binary")
+    # Each task groups its own copies first.
+    groups = passages.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return (passages.join(groups.select("digest", "first"), "digest").where(F.col("id") != F.col("first"))
+            .groupBy("id").agg(F.collect_set("number").alias("numbers")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of ``text_col``; one row per row, all columns kept.
 
+    Whatever run of whole lines two documents share goes from the later one if it
+    is a passage: ``LEAST_WORDS`` words in several lines, or ``LONG_LINE`` in one.
     A text that consists of repeated passages alone becomes empty. Null text
     stays null. Rows with a null id keep their text, and repeated rows with one
     id and text count as one document.
     """
-    repeated = repeated_chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
+    repeated = repeated_passages(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     joined = docs.select(row.alias("row"), F.col(id_col).alias("id")).join(repeated, "id", "left")
 
@@ -109,6 +137,6 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     others = F.struct(*[F.lit(None).alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
     kinds = ", ".join(f"`{f.name}`: {'string' if f.name == text_col else f.dataType.simpleString()}" for f in docs.schema)
-    cleaned = joined.select(others.cast(f"struct<{kinds}>").alias("row"), F.col(f"row.`{text_col}`").alias("text"), "starts").mapInArrow(
+    cleaned = joined.select(others.cast(f"struct<{kinds}>").alias("row"), F.col(f"row.`{text_col}`").alias("text"), "numbers").mapInArrow(
         clean, f"row struct<{kinds}>, text string")
     return cleaned.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -12,7 +12,7 @@ import pytest
 
 from layerline.llm import topk
 from layerline.llm.exact_dedup import FuseFilter, mark_duplicates, match_batch, take_snapshot
-from layerline.llm.line_dedup import line_chunks, remove_repeated_lines
+from layerline.llm.line_dedup import remove_repeated_lines, shortest_passages
 from layerline.llm.topk import search_top_k
 from tests.llm.conftest import WORDS
 
@@ -73,17 +73,39 @@ def line(draw, words):
     return " ".join(draw.choice(WORDS) + str(draw.randrange(999)) for _ in range(words))
 
 
-def test_chunks_cover_all_lines_and_passages_are_cut_alike():
+def test_passages_are_cut_alike_and_covered_whole():
     draw = random.Random(4)
-    passage = [line(draw, 6) for _ in range(40)]
+    passage = [line(draw, draw.choice([1, 6, 30, 50])) for _ in range(40)]
     cuts = []
     for _ in range(5):
         before = [line(draw, 5) for _ in range(draw.randrange(1, 9))]
         lines = [*before, *passage, *[line(draw, 5) for _ in range(4)]]
-        spans = list(line_chunks(lines))
-        assert [s for s, _ in spans] == [0] + [e for _, e in spans[:-1]] and spans[-1][1] == len(lines)
-        cuts.append({tuple(lines[a:b]) for a, b in spans if b - a > 0})
-    assert sum(map(len, set.intersection(*cuts))) >= 28
+        spans = shortest_passages(lines)
+        assert {i for a, b in spans for i in range(a, b)} == set(range(len(lines)))
+        cuts.append({tuple(lines[a:b]) for a, b in spans})
+    assert {x for cut in set.intersection(*cuts) for x in cut} == set(passage)
+
+
+def test_short_passages_go_whole_from_all_but_the_first_document(documents):
+    draw = random.Random(7)
+    shared = []
+    for n in range(60):
+        lines = draw.randrange(2, 7)
+        shared.append([line(draw, 51 // lines + 1) for _ in range(lines)])
+    own = {i: [line(draw, 9) for _ in range(61)] for i in range(3)}
+    rows = []
+    for i in own:
+        draw.shuffle(shared)
+        rows.append((i, "\n".join(x for n in range(60) for x in [own[i][n], *shared[n]]) + "\n" + own[i][60], None, None))
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
+    assert found == {0: rows[0][1], 1: "\n".join(own[1]), 2: "\n".join(own[2])}
+
+
+def test_passages_repeated_within_a_text_stay_once(documents):
+    draw = random.Random(9)
+    passage, own = [line(draw, 12) for _ in range(4)], [line(draw, 9) for _ in range(3)]
+    text = "\n".join([own[0], *passage, own[1], *passage, own[2]])
+    assert remove_repeated_lines(documents([(1, text, None, None)])).first().text == "\n".join([own[0], *passage, *own[1:]])
 
 
 def test_repeated_passages_stay_once(documents):
@@ -105,5 +127,5 @@ def test_repeated_passages_stay_once(documents):
     for i in range(1, 12):
         kept = found[i][0].split("\n")
         assert long_line not in kept and short in kept and set(own[i]) <= set(kept)
-        assert sum(x in kept for x in passage) <= 12
+        assert not set(passage) & set(kept)
     assert remove_repeated_lines(documents([])).count() == 0
