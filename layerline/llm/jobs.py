@@ -79,7 +79,7 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Word-piece token counts of each document."""
     pieces = wordpiece.sentencepiece_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    return wordpiece.count_tokens(read_table(spark, base, "documents"), pieces)
+    return wordpiece.count_tokens(read_table(spark, base, "documents"), pieces, start=wordpiece.WORD_START)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -146,5 +146,16 @@ def test_piece_counts_equal_those_of_the_tokenizers_library():
     pieces = jobs.wordpiece.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     model = tokenizers.models.WordPiece({p: i for i, p in enumerate(dict.fromkeys(["[UNK]", *pieces]))}, unk_token="[UNK]", max_input_chars_per_word=1000)
     counter = PieceCounter(pieces)
-    for word in ["straightforwardly,", "Donaudampfschiff", "naïve", "x", "東京", "…!?", "internationalisation" * 5]:
+    for word in ["straightforwardly,", "Donaudampfschiff", "naïve", "x", "東京", "…!?", "internationalisation" * 5, "2024", "ñandú", "ß"]:
+        assert counter.count("▁" + word) == len(model.tokenize("▁" + word))
         assert abs(counter.count(word)) == len(model.tokenize(word))
+
+
+def test_every_letter_counts_with_a_sentencepiece_model(documents):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    words = ["2024", "ñ", "東京", "12🦩3", "\U00013000", "a\U00013000\U00013000b", "<0x41>", "▂▁▃"]
+    table = documents([(i, word, None, None) for i, word in enumerate(words)])
+    found = {r.doc_id: (r.n_tokens, r.n_unknown) for r in count_tokens(table, jobs.wordpiece.sentencepiece_vocabulary(path), start="▁").collect()}
+    assert found == {i: (len(model.encode(word)), 0) for i, word in enumerate(words)}
