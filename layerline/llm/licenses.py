@@ -3,13 +3,15 @@
 Texts are cut into overlapping windows as long as the notices looked for. MinHash
 signatures of the windows' five-word shingles, in bands, retrieve the notices
 that a window may hold; the share of a notice's shingles that stand there
-decides. Windows without any shingle of any notice are left out first, which
-loses nothing.
+decides. Windows with too few shingles of notices are left out first, which
+loses nothing. Notices of other versions or licenses can share most of their words,
+so a notice counts only where words stand that tell it from each of them. Of
+notices at one place, the one with the most shingles there is reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,27 +23,86 @@ SHINGLE = 5
 #: at least. 32 bands of 2 rows find it with a probability of 0.9999.
 BANDS, ROWS = 32, 2
 
-#: SPDX identifiers and the notices that stand for them.
-NOTICES = (
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met")
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution.",
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product "
+    "includes software developed by the organization.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission.",
+)
+_MIT = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+        'documentation files (the "Software"), to deal in the Software without restriction')
+_MIT_RIGHTS = (", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+               "copies of the Software, and to permit persons to whom the Software is furnished to do so")
+
+
+def _bsd_notices() -> Iterator[tuple[str, str]]:
+    for name, numbers in (("BSD-2-Clause", (0, 1)), ("BSD-3-Clause", (0, 1, 3)), ("BSD-4-Clause", (0, 1, 2, 3))):
+        clauses = [_BSD_CLAUSES[i] for i in numbers]
+        yield name, " ".join([_BSD, *clauses])
+        yield name, " ".join([_BSD, *[f"{i}. {clause}" for i, clause in enumerate(clauses, 1)]])
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for name, kind, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")):
+        gnu = f"GNU {kind}General Public License"
+        terms = f"you can redistribute it and/or modify it under the terms of the {gnu}"
+        publisher = "as published by the Free Software Foundation"
+        yield f"{name}-only", f"This work is licensed under the {gnu}, version {version}."
+        yield f"{name}-only", f"{terms} {publisher}, version {version} of the License."
+        yield f"{name}-only", f"{terms} version {version} {publisher}."
+        yield f"{name}-or-later", f"{terms} {publisher}, either version {version} of the License, or (at your option) any later version."
+        for later in ("or later", "or any later version", "or (at your option) any later version"):
+            yield f"{name}-or-later", f"This work is licensed under the {gnu}, version {version} {later}."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for version, reach in (("4.0", "International"), ("3.0", "Unported")):
+        for code, name in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+                           ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}."
+            yield f"CC-{code}-{version}", f"This work is licensed under a Creative Commons Attribution{name} {version} {reach} License."
+
+
+#: SPDX identifiers and the notices that stand for them. A notice that leaves the version open has a ``LicenseRef``.
+NOTICES = tuple(dict.fromkeys((
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("LicenseRef-BSD", _BSD),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the "
-                         "License, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
-            'documentation files (the "Software"), to deal in the Software without restriction'),
+    ("MIT", _MIT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
+    ("MIT", f"{_MIT}{_MIT_RIGHTS}, subject to the following conditions: The above copyright notice and this permission notice"),
+    ("MIT-0", f"{_MIT}{_MIT_RIGHTS}. The software is provided as is, without warranty of any kind"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License")'),
+    ("CDDL-1.0", "The contents of this file are subject to the terms of the Common Development and Distribution License"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+             "for any damages arising from the use of this software."),
+    *_bsd_notices(), *_gnu_notices(), *_creative_commons_notices(),
+)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,37 +129,61 @@ def scan_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The notices that texts hold: ``id_col``, ``license``, ``containment`` and ``word`` (where it begins, about).
 
-    One row per document and license, with the best match. ``notices`` has
+    One row per document and license, with the best match. Where several notices
+    match one place, only the one with the most shingles there counts. ``notices`` has
     names and texts of five words or more; a name may have several texts.
     ``containment`` is the least share of a notice's distinct shingles.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, notice_text string")
     known = known.select("notice", "license", shingle_hashes(F.col("notice_text")).alias("own")).where("own is not null")
-    own = {row.notice: row.own for row in known.collect()}  # as many as there are notices
-    every = F.array(*[F.lit(x) for x in sorted({x for shingles in own.values() for x in shingles})]).cast("array<long>")
-    widths = sorted({len(shingles) for shingles in own.values()})
+    rows = known.collect()  # as many as there are notices
+    sets = {row.notice: set(row.own) for row in rows}
+    every = F.array(*[F.lit(x) for x in sorted(set().union(*sets.values()))]).cast("array<long>")
+    # What tells a notice from each of another license that shares half of its shingles; one that has them all is told by its length.
+    telling = [(a.notice, [sorted(rest) for b in rows if a.license != b.license and (rest := sets[a.notice] - sets[b.notice])
+                           and len(rest) <= len(sets[a.notice]) / 2]) for a in rows]
+    known = known.join(spark.createDataFrame(telling, "notice int, telling array<array<long>>"), "notice")
+    least: dict[tuple[int, int], float] = {}  # by shingle and length of notice: how many shingles a place must have
+    for row in rows:
+        for x in sets[row.notice]:
+            key = x, len(row.own)
+            least[key] = min(least.get(key, len(row.own)), containment * len(sets[row.notice]))
+    widths = spark.createDataFrame([(*key, n) for key, n in least.items()], "shingle long, width int, least double")
 
     hashed = docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("shingles"))
     some = stored(hashed.where(F.arrays_overlap("shingles", every)), "notice-texts")
     at = F.sequence(F.lit(0), F.size("shingles") - 1)
     hits = _let(F.array_intersect("shingles", every),
                 lambda common: F.filter(at, lambda i: F.array_contains(common, F.element_at("shingles", i + 1))))
-    hits = some.select("id", "shingles", F.explode(hits).alias("at"))
+    hits = some.select("id", "shingles", F.explode(hits).alias("at")).withColumn("shingle", F.element_at("shingles", F.col("at") + 1))
     # Windows begin at every quarter of their length; those that hold the hit are looked at, with some text around them.
     width, start = F.col("width"), F.col("start")
     step = F.greatest(F.lit(1), F.floor(width / 4).cast("int"))
     lowest = (F.greatest(F.lit(0), F.ceil((F.col("at") - width + 1) / step)) * step).cast("int")
     starts = F.sequence(lowest, F.greatest(lowest, (F.floor(F.col("at") / step) * step).cast("int")), step)
     before = F.least(start, step)
-    windows = hits.select("*", F.explode(F.array(*[F.lit(w) for w in widths])).alias("width")).select(
-        "id", "shingles", "width", F.explode(starts).alias("start")).select(
-        "id", "width", "start", before.alias("before"), F.slice("shingles", start - before + 1, width + before + step).alias("region"))
+    windows = hits.join(F.broadcast(widths), "shingle").select("id", "shingles", "width", "least", F.explode(starts).alias("start")).select(
+        "id", "width", "least", "start", before.alias("before"), F.slice("shingles", start - before + 1, width + before + step).alias("region"))
+    windows = windows.where(F.size(F.array_intersect("region", every)) >= F.col("least")).drop("least")
     windows = stored(windows.distinct(), "notice-windows")
     banded = windows.select("*", F.explode(_let(F.slice("region", F.col("before") + 1, width), band_keys)).alias("band"))
-    wanted = known.select("notice", "license", "own", F.size("own").alias("width"), F.explode(band_keys(F.col("own"))).alias("band"))
+    wanted = known.select("notice", "license", "own", "telling", F.size("own").alias("width"), F.explode(band_keys(F.col("own"))).alias("band"))
     found = banded.join(F.broadcast(wanted), ["width", "band"])  # a few rows per notice
-    share = F.size(F.array_intersect("own", "region")) / F.size(F.array_distinct("own"))
-    best = F.max(F.struct(share.alias("share"), (-F.col("start")).alias("start"))).alias("best")
-    return found.groupBy("id", "license").agg(best).where(F.col("best.share") >= containment).select(
+    found = found.dropDuplicates(["id", "notice", "start"])
+    # Shingles count near their place in the notice only, so the end of one notice and the beginning of the next don't make another.
+    near = lambda x, i: F.array_contains(F.slice("region", F.greatest(F.lit(1), i - step + 1), F.col("before") + 3 * step + 1), x)
+    found = found.withColumn("held", F.array_distinct(F.filter("own", near)))
+    there = F.size("held")
+    told = F.forall("telling", lambda some: F.arrays_overlap(some, F.col("held")))
+    places = F.filter(F.sequence(F.lit(0), F.size("region") - 1), lambda i: F.array_contains("held", F.element_at("region", i + 1)))
+    found = found.select("id", "license", "start", there.alias("there"), (there / F.size(F.array_distinct("own"))).alias("share"), told.alias("told"),
+                         (start - F.col("before")).alias("from"), places.alias("places")).where(F.col("told") & (F.col("share") >= containment))
+    match = F.struct("license", "there", "share", "start", (F.col("from") + F.array_min("places")).alias("first"),
+                     (F.col("from") + F.array_max("places")).alias("last"))
+    better = lambda a, b: (a["license"] != b["license"]) & (a["there"] > b["there"]) & ((b["first"] + b["last"]) / 2).between(a["first"], a["last"])
+    matches = found.groupBy("id").agg(F.collect_set(match).alias("all"))
+    matches = matches.select("id", F.explode(F.filter("all", lambda b: ~F.exists("all", lambda a: better(a, b)))).alias("match"))
+    best = F.max(F.struct("match.share", (-F.col("match.start")).alias("start"))).alias("best")
+    return matches.groupBy("id", "match.license").agg(best).select(
         F.col("id").alias(id_col), "license", F.col("best.share").alias("containment"), (-F.col("best.start")).alias("word"))

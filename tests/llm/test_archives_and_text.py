@@ -99,6 +99,31 @@ def test_notices_are_found_inside_texts(documents):
     assert scan_notices(documents([])).count() == 0
 
 
+def test_versions_of_a_license_are_told_apart(documents):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+           "Software Foundation; either version {} of the License, or (at your option) any later version.")
+    header = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clauses = [
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+        "the documentation and/or other materials provided with the distribution.",
+        "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission."]
+    two, three = "\n".join([header, *clauses[:2]]), "\n".join([header, *clauses])
+    cases = [
+        (gnu.format("program", "General Public License", "2"), {"GPL-2.0-or-later"}), (gnu.format("program", "General Public License", "3"), {"GPL-3.0-or-later"}),
+        (gnu.format("library", "Lesser General Public License", "2.1"), {"LGPL-2.1-or-later"}),
+        (gnu.format("library", "Lesser General Public License", "3"), {"LGPL-3.0-or-later"}),
+        (gnu.format("program", "Affero General Public License", "3"), {"AGPL-3.0-or-later"}), (gnu.format("program", "General Public License", "7"), set()),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0-only"}),
+        (two, {"BSD-2-Clause"}), (three, {"BSD-3-Clause"}), (header, {"LicenseRef-BSD"}), (f"{three}\n{' '.join(WORDS)}\n{two}", {"BSD-2-Clause", "BSD-3-Clause"}),
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", {"MIT", "Apache-2.0"})]
+    found = {i: set() for i in range(len(cases))}
+    for row in scan_notices(documents([(i, f"{' '.join(WORDS)}\n{text}\n{' '.join(WORDS)}", None, None) for i, (text, _) in enumerate(cases)])).collect():
+        found[row.doc_id].add(row.license)
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = jobs.document_languages(spark, sf001).join(docs, "doc_id").where("held_out").collect()
