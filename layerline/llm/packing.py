@@ -42,13 +42,13 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
     """An encoder for the byte-level BPE vocabulary in a ``tokenizers`` JSON file's content.
 
     Such a vocabulary numbers its tokens in merge order, so ids serve as merge ranks.
-    Strings of special tokens are ordinary text.
+    Its added tokens are the encoder's special tokens.
     """
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model.get("added_tokens", ()) if t.get("special")}
+    added = {t["content"]: t["id"] for t in model.get("added_tokens", ())}
     symbols = _symbol_bytes()
-    ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0,
@@ -57,7 +57,8 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_
 
     ``vocabulary`` is the path of a byte-level BPE file that the driver can
     read. A document is its text's ids and ``end_id``; null text counts as
-    empty. One longer than ``capacity`` has a shorter first piece if need be
+    empty. An added token of the vocabulary that stands in a text gets its own
+    id. A document longer than ``capacity`` has a shorter first piece if need be
     and full ones after it. Returns ``id_col``, ``piece`` (from 0), ``start``
     (the document's ids before it), ``length`` and ``ids`` (little-endian
     unsigned 32-bit). Repeated rows give repeated pieces.
@@ -66,7 +67,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_to_numpy
+        encode = functools.partial(encoder(shared.value).encode_to_numpy, allowed_special="all")
         end = np.array([end_id], "<u4")
         for batch in bounded(batches, 4 << 20):
             source, piece, start, length, ids = [], [], [], [], []

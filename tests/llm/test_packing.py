@@ -13,7 +13,8 @@ import pytest
 from layerline.llm.packing import encoder, pack_documents, plan_sequences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", None, " ", "a", "don't\n\n  stop  ", "Grüße, 12½ ² Ⅷ 東京　x\x1c\x85y", "x" * 5000, "🙂🙂 naïve\t\t_under_score_", "word " * 3000]
+ODD = ["", None, " ", "a", "don't\n\n  stop  ", "Grüße, 12½ ² Ⅷ 東京　x\x1c\x85y", "x" * 5000, "🙂🙂 naïve\t\t_under_score_", "word " * 3000,
+       "one <|endoftext|>\n<|endoftext|><|endoftext |> two"]
 
 
 def test_ids_equal_those_of_the_tokenizers_library():
@@ -22,7 +23,13 @@ def test_ids_equal_those_of_the_tokenizers_library():
     with open(VOCABULARY, "rb") as file:
         own = encoder(file.read())
     for text in filter(None, ODD):
-        assert own.encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+        assert own.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_added_tokens_in_texts_have_their_own_id(documents):
+    ids = pack_documents(documents([(1, "a<|endoftext|>a", None, None)]), VOCABULARY).first().ids
+    first, *between, last, end = np.frombuffer(ids, "<u4").tolist()
+    assert between == [50256] and first == last and end == 0
 
 
 def test_pieces_cover_documents_and_fill_sequences(documents):
@@ -38,7 +45,7 @@ def test_pieces_cover_documents_and_fill_sequences(documents):
     for doc_id, text, *_ in rows:
         pieces = sorted(by_document[doc_id], key=lambda r: r.piece)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces]).tolist()
-        assert ids == own.encode_ordinary(text or "") + [0]
+        assert ids == own.encode(text or "", allowed_special="all") + [0]
         assert [r.start for r in pieces] == np.cumsum([0] + [r.length for r in pieces])[:-1].tolist()
         assert all(r.length == 64 for r in pieces[1:]) and zlib.crc32(pieces[0].ids) >= 0
     for places in by_sequence.values():
