@@ -9,23 +9,30 @@ the border are resolved by id.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerline.session import stored
 
 BLOCK_ROWS = 32_768
 CHUNK_QUERIES = 256
-#: Larger components take no part, as 64-bit scores could not hold their products.
-LARGEST = 2.0**27
+#: Components and scores are 64-bit whole numbers below this, and not below its negative.
+LIMIT = 2**63
 
 
 def quantised(vectors: DataFrame, scale: float, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and whole-number ``components``; vectors that are null, empty or hold null or unusable numbers are left out."""
-    whole = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(F.col(vector_col), lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)))
+    """``id`` and whole-number ``components``; vectors that are null, empty or hold null or non-finite numbers are left out."""
+    def quantise(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -float(LIMIT)) & (scaled < float(LIMIT))
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(F.concat(F.lit("Scores can't fit a long: a vector has the component "), x)))
+
+    whole = F.transform(F.col(vector_col), quantise)
+    usable = F.forall(F.col(vector_col), lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
     fit = F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & F.col(id_col).isNotNull()
     return vectors.where(fit & usable).select(F.col(id_col).cast("long").alias("id"), whole.alias("components"),
                                               F.size(vector_col).alias("width"))
@@ -106,7 +113,10 @@ class SlicedBlock:
         for own in range(*np.searchsorted(self.ids, [query_id, query_id + 1])):
             among[own // 64] &= ~np.uint64(1 << own % 64)
         best = select_top(add_bitmaps(columns, self.words), among, k)
-        return self.ids[best], self.components[best] @ query
+        scores = self.components[best].astype(object) @ query.astype(object)  # whole numbers of any size
+        if any(not -LIMIT <= score < LIMIT for score in scores):
+            raise OverflowError(f"A score of query {query_id} can't fit a long; a smaller scale gives smaller scores")
+        return self.ids[best], scores
 
 
 def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256.0, id_col: str = "vec_id",
@@ -115,8 +125,10 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: floa
 
     Both tables have ``id_col`` and ``vector_col``. Components are
     ``floor(scale * x)``. Vectors meet queries of the same length only, and
-    never one with the query's id. Ties go to the smaller id. Every block of
-    vectors is searched for every query, a chunk of queries at a time.
+    never one with the query's id. Ties go to the smaller id. Vectors that are
+    null, empty or hold null or non-finite numbers take no part. The search fails
+    if a component or a score can't fit a long. Every block of vectors is searched
+    for every query, a chunk of queries at a time.
     """
     stock = stored(quantised(vectors, scale, id_col, vector_col), "search-vectors")
     asked = stored(quantised(queries, scale, id_col, vector_col), "search-queries")

@@ -35,6 +35,27 @@ def test_search_equals_sorting_all_scores(spark, monkeypatch, block_rows):
     assert not found
 
 
+def test_large_components_take_part(spark):
+    draw = np.random.default_rng(3)
+    vectors = {i: [float(x) for x in draw.normal(0, 0.2, 4)] for i in range(40)}
+    vectors |= {40: [524_288.0, 0.0, 0.1, 0.0], 41: [-3e13, 2e13, 0.0, 1.0], 42: [0.0, 3e13, -3.6e13, 0.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for row in search_top_k(table, table.where("vec_id in (1, 2, 40)"), 5).orderBy("query_id", "rank").collect():
+        found[row.query_id].append((row.vec_id, row.score))
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in vectors.items()}
+    for query in (1, 2, 40):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
+        assert found[query] == [(i, -s) for s, i in scores[:5]]
+
+
+@pytest.mark.parametrize("large", [1e10, 1e300])
+def test_scores_beyond_a_long_fail(spark, large):
+    table = spark.createDataFrame([(1, [large]), (2, [large])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="can't fit a long"):
+        search_top_k(table, table).collect()
+
+
 def test_search_in_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert search_top_k(table, table).count() == 0
