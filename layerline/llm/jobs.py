@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm import exact_dedup, language, licenses, line_dedup, mixing, near_dedup, packing, topk, warc, wordpiece
+from layerline.llm import exact_dedup, language, lexical, licenses, line_dedup, mixing, near_dedup, packing, sentencepieces, topk, warc, wordpiece
 from layerline.session import stored
 from layerline.sources.tables import read_table
 
@@ -87,3 +87,17 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     pieces = packing.tokenize_pieces(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
     digests = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "piece-digests")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and the digest of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentencepieces.encode_texts(read_table(spark, base, "documents"), model)
+    kept = encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return sentencepieces.decode_texts(kept, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerline.llm.staging import bounded
 
@@ -24,6 +25,9 @@ DIMENSIONS = 1024
 #: Letters other than a-z share the classes from 27 on by code point; class 0 stands for anything else.
 CLASSES = 128
 SLICE_BYTES = 1 << 20
+#: The largest table of texts and trigrams, and how many trigram vectors are drawn up at once.
+TABLE_CELLS = 4_000_000
+VECTORS_AT_ONCE = 16_384
 
 
 @functools.lru_cache(maxsize=1)
@@ -42,8 +46,8 @@ def _letter_vectors() -> list[np.ndarray]:
     return [np.roll(drawn, shift, axis=1) for shift in (2, 1, 0)]
 
 
-def trigram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of letter trigrams: (texts x trigrams that occur), the vectors of those trigrams, letters per text.
+def bundle_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the vectors of each text's letter trigrams, one row per text, and how many letters each has.
 
     Texts are lower-cased. Whatever is not a letter parts words, as do the text's ends.
     """
@@ -56,14 +60,26 @@ def trigram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     classes, owner = classes[wanted].astype(np.int64), owner[wanted]
     grams = (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:]
     centred = classes[1:-1] > 0
-    grams, owner = grams[centred], owner[1:-1][centred]
+    return _bundle(grams[centred], owner[1:-1][centred], len(texts)), letters
+
+
+def _bundle(grams: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Add up the vectors of ``grams`` by their text. Texts with many different trigrams are halved until their table is small."""
     known = np.flatnonzero(np.bincount(grams, minlength=1))
+    if texts > 1 and texts * len(known) > TABLE_CELLS:
+        half = texts // 2
+        at = int(np.searchsorted(owner, half))
+        return np.concatenate([_bundle(grams[:at], owner[:at], half), _bundle(grams[at:], owner[at:] - half, texts - half)])
     number = np.zeros(CLASSES**3, np.int32)
     number[known] = np.arange(len(known))
-    counts = np.bincount(owner * len(known) + number[grams], minlength=len(texts) * len(known)).reshape(len(texts), len(known))
+    counts = np.bincount(owner * len(known) + number[grams], minlength=texts * len(known)).reshape(texts, len(known)).astype(np.float32)
     first, second, third = _letter_vectors()
-    vectors = first[known // CLASSES**2] * second[known // CLASSES % CLASSES] * third[known % CLASSES]
-    return counts.astype(np.float32), vectors.astype(np.float32), letters
+    total = np.zeros((texts, DIMENSIONS), np.float32)
+    for at in range(0, len(known), VECTORS_AT_ONCE):
+        some = known[at:at + VECTORS_AT_ONCE]
+        vectors = first[some // CLASSES**2] * second[some // CLASSES % CLASSES] * third[some % CLASSES]
+        total += counts[:, at:at + VECTORS_AT_ONCE] @ vectors.astype(np.float32)
+    return total
 
 
 class LanguageProfiles(NamedTuple):
@@ -74,10 +90,9 @@ class LanguageProfiles(NamedTuple):
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language and cosine (0 to 1) of each text; ``und`` and 0 without letters or without any profile."""
-        counts, vectors, letters = trigram_counts(texts)
+        bundles, letters = bundle_texts(texts)
         if not self.languages or not letters.any():
             return ["und"] * len(texts), np.zeros(len(texts))
-        bundles = counts @ vectors
         norms = np.maximum(np.linalg.norm(bundles, axis=1), 1e-9)
         cosines = bundles @ self.prototypes.T / norms[:, None]
         best = cosines.argmax(axis=1)
@@ -95,10 +110,10 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in bounded(batches, SLICE_BYTES):
-            counts, vectors, _ = trigram_counts(batch.column(0).to_pylist())
+            bundles, _ = bundle_texts(batch.column(0).to_pylist())
             langs = np.array(batch.column(1).to_pylist(), object)
             for lang in set(langs):
-                sums[lang] = sums.get(lang, 0) + counts[langs == lang].sum(axis=0, dtype=np.float64) @ vectors
+                sums[lang] = sums.get(lang, 0) + bundles[langs == lang].sum(axis=0, dtype=np.float64)
         for lang, total in sums.items():
             yield pa.record_batch([pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()),
                                    pa.array(total, pa.float64())], names=["lang", "at", "value"])
@@ -113,16 +128,26 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageProfiles(languages, prototypes)
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every text: ``id_col``, ``lang_pred`` and ``score``, one row per row of ``docs``."""
+def identify_languages(docs: DataFrame, profiles: LanguageProfiles, id_col: str = "doc_id", text_col: str = "text",
+                       whole_rows: bool = False) -> DataFrame:
+    """Predict the language of every text, one row per row of ``docs``, repeated rows and null ids included.
+
+    Returns ``id_col``, ``lang_pred`` and ``score``; with ``whole_rows`` all columns
+    of ``docs`` in a struct ``row`` in place of ``id_col``.
+    """
+    given = docs if whole_rows else docs.select(id_col, text_col)
+    kept = docs.schema if whole_rows else T.StructType([docs.schema[id_col]])
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, SLICE_BYTES):
-            lang, score = profiles.identify(batch.column(1).to_pylist())
-            yield pa.record_batch([batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
-                                  names=[id_col, "lang_pred", "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(predict, f"`{id_col}` {kind}, lang_pred string, score double")
+            rows = batch.column(0)
+            lang, score = profiles.identify(rows.field(text_col).to_pylist())
+            row = pa.StructArray.from_arrays([rows.field(f.name) for f in kept], names=kept.names)
+            yield pa.record_batch([row, pa.array(lang, pa.string()), pa.array(score, pa.float64())], names=["row", "lang_pred", "score"])
+
+    schema = T.StructType([T.StructField("row", kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    found = given.select(F.struct("*").alias("row")).mapInArrow(predict, schema)
+    return found if whole_rows else found.select(F.col("row")[id_col].alias(id_col), "lang_pred", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

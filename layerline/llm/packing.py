@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from layerline.llm.staging import bounded
 from layerline.session import stored
@@ -51,6 +52,28 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+class TextEncoder:
+    """Token ids of texts for a byte-level BPE vocabulary.
+
+    The fast encoder gives up on runs of about a million spaces; the slower
+    ``tokenizers`` library then takes the text.
+    """
+
+    def __init__(self, vocabulary: bytes):
+        self.vocabulary = vocabulary
+        self.fast = encoder(vocabulary)
+
+    @functools.cached_property
+    def patient(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary.decode())
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        except ValueError:
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document in pieces of at most ``capacity``.
@@ -67,12 +90,12 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(encoder(shared.value).encode_to_numpy, allowed_special="all")
+        encode = TextEncoder(shared.value).encode
         end = np.array([end_id], "<u4")
         for batch in bounded(batches, 4 << 20):
             source, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                tokens = np.concatenate([encode(text or "").astype("<u4"), end])
+                tokens = np.concatenate([encode(text or ""), end])
                 first = (len(tokens) - 1) % capacity + 1
                 for i, stop in enumerate(range(first, len(tokens) + 1, capacity)):
                     at = max(0, stop - capacity) if i else 0

@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerline.llm.blocks import answers, ask_blocks, matrix
 from layerline.session import stored
 
 BLOCK_ROWS = 32_768
@@ -24,8 +25,8 @@ CHUNK_QUERIES = 256
 LIMIT = 2**63
 
 
-def quantised(vectors: DataFrame, scale: float, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and whole-number ``components``; vectors that are null, empty or hold null or non-finite numbers are left out."""
+def quantised(vectors: DataFrame, scale: float, id_col: str, vector_col: str, *kept: str) -> DataFrame:
+    """``id``, whole-number ``components``, their number ``width`` and the columns ``kept``; vectors that are null, empty or hold null or non-finite numbers are left out."""
     def quantise(x: Column) -> Column:
         scaled = x.cast("double") * scale
         fits = (scaled >= -float(LIMIT)) & (scaled < float(LIMIT))
@@ -35,7 +36,7 @@ def quantised(vectors: DataFrame, scale: float, id_col: str, vector_col: str) ->
     usable = F.forall(F.col(vector_col), lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
     fit = F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & F.col(id_col).isNotNull()
     return vectors.where(fit & usable).select(F.col(id_col).cast("long").alias("id"), whole.alias("components"),
-                                              F.size(vector_col).alias("width"))
+                                              F.size(vector_col).alias("width"), *kept)
 
 
 def add_bitmaps(columns: list[list[np.ndarray]], words: int) -> list[np.ndarray]:
@@ -127,28 +128,22 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: floa
     ``floor(scale * x)``. Vectors meet queries of the same length only, and
     never one with the query's id. Ties go to the smaller id. Vectors that are
     null, empty or hold null or non-finite numbers take no part. The search fails
-    if a component or a score can't fit a long. Every block of vectors is searched
-    for every query, a chunk of queries at a time.
+    if a component or a score can't fit a long. Every block of vectors is indexed once
+    and searched for every query.
     """
     stock = stored(quantised(vectors, scale, id_col, vector_col), "search-vectors")
     asked = stored(quantised(queries, scale, id_col, vector_col), "search-queries")
-    blocks, chunks = -(-stock.count() // BLOCK_ROWS) or 1, -(-asked.count() // CHUNK_QUERIES) or 1
-    # Each block and each chunk is sent to the tasks that pair them.
-    placed = stock.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))).repartition(blocks * chunks, "width", "block", "chunk")
-    wanted = asked.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).repartition(blocks * chunks, "width", "block", "chunk")
-
-    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+
+    def index(rows: pa.StructArray) -> SlicedBlock:
+        return SlicedBlock(rows.field("id").to_numpy(), matrix(rows))
+
+    def search(block: SlicedBlock, chunk: pa.StructArray) -> pa.RecordBatch:
         found = []
-        if len(rows) and len(asked):
-            block = SlicedBlock(rows["id"].to_numpy(np.int64), np.stack(rows["components"].to_list()).astype(np.int64))
-            for query_id, query in zip(asked["id"].tolist(), asked["components"], strict=True):
-                ids, scores = block.search(query_id, np.asarray(query, np.int64), k)
-                found += zip([query_id] * len(ids), ids.tolist(), scores.tolist(), strict=True)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    key = ["width", "block", "chunk"]
-    best = placed.groupBy(*key).cogroup(wanted.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score long")
+        for query_id, query in zip(chunk.field("id").to_pylist(), matrix(chunk), strict=True):
+            ids, scores = block.search(query_id, query, k)
+            found += zip([query_id] * len(ids), ids.tolist(), scores.tolist(), strict=True)
+        return answers(found, ["query_id", "vec_id", "score"])
+
+    best = ask_blocks(stock, asked, index, search, "query_id long, vec_id long, score long", BLOCK_ROWS, CHUNK_QUERIES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from layerline.llm.packing import encoder, pack_documents, plan_sequences
+from layerline.llm.packing import TextEncoder, encoder, pack_documents, plan_sequences
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", None, " ", "a", "don't\n\n  stop  ", "Grüße, 12½ ² Ⅷ 東京　x\x1c\x85y", "x" * 5000, "🙂🙂 naïve\t\t_under_score_", "word " * 3000,
@@ -26,6 +26,15 @@ def test_ids_equal_those_of_the_tokenizers_library():
         assert own.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_gets_the_same_ids():
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(VOCABULARY)
+    with open(VOCABULARY, "rb") as file:
+        own = TextEncoder(file.read())
+    for text in (" " * 1_100_000 + "end", "start" + "\n \t" * 400_000):  # made-up texts that the fast encoder refuses
+        assert own.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_added_tokens_in_texts_have_their_own_id(documents):
     ids = pack_documents(documents([(1, "a<|endoftext|>a", None, None)]), VOCABULARY).first().ids
     first, *between, last, end = np.frombuffer(ids, "<u4").tolist()
