@@ -19,10 +19,9 @@ from layerline.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language is recognised and write it to ``lang``; texts without any letters go."""
-    profiles = language.learn_profiles(docs)
-    found = language.identify_languages(docs, profiles).where("lang_pred != 'und'").dropDuplicates(["doc_id"])
-    found = found.select(F.col("doc_id").alias("_id"), "lang_pred")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language.identify_languages(docs, language.learn_profiles(docs), whole_rows=True).where("lang_pred != 'und'")
+    return found.select("row.*", "lang_pred").select(
+        *[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
