@@ -51,6 +51,20 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             .select(*keys, "_row.*"))
 
 
+def one_row_per_key(df: DataFrame, keys: Sequence[str], last_by: Sequence[str | Column] = ()) -> DataFrame:
+    """``df`` if no key repeats; with ``last_by``, the last row of each key in that order.
+
+    Without an order, a repeated key fails the job and is named, as either of its
+    rows could be the right one.
+    """
+    if last_by:
+        return keep_one(df, keys, last_by)
+    values = [c for c in df.columns if c not in keys]
+    named = F.concat(F.lit(f"Repeated key without an order for its rows ({', '.join(keys)}): "), F.to_json(_struct(keys)))
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.any_value(_struct(values)).alias("_row"))
+            .select(*keys, F.when(F.col("_n") == 1, F.col("_row")).otherwise(F.raise_error(named)).alias("_row")).select(*keys, "_row.*"))
+
+
 def replay_versioned(batches: DataFrame, keys: Sequence[str], attributes: Sequence[str],
                      run_order: Sequence[str], run_ts: str = "run_ts") -> DataFrame:
     """The versioned history after applying every batch in ``run_order``, from empty.
@@ -69,15 +83,16 @@ def replay_versioned(batches: DataFrame, keys: Sequence[str], attributes: Sequen
 
 
 def upsert_versioned(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                     attributes: Sequence[str], run_ts) -> DataFrame:
-    """Apply one batch (unique on ``keys``) to a versioned history.
+                     attributes: Sequence[str], run_ts, last_by: Sequence[str | Column] = ()) -> DataFrame:
+    """Apply one batch to a versioned history.
 
+    A batch that repeats a key is refused unless ``last_by`` says which of its rows is last.
     ``target`` may be None for an empty history. The new history comes from
     one full outer join: the batch side decides every attribute when the key
     is present in the batch, even where its value is NULL.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz") if not isinstance(run_ts, Column) else run_ts
-    src = source.select(*keys, *attributes).withColumn("_in_batch", F.lit(True))
+    src = one_row_per_key(source, keys, last_by).select(*keys, *attributes).withColumn("_in_batch", F.lit(True))
     if target is None:
         return src.select(*keys, *attributes, ts.alias("first_loaded_at"), ts.alias("last_updated_at"),
                           F.lit(1).alias("version"))

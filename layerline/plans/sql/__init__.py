@@ -86,6 +86,12 @@ QUERY_SQL = {
     "weather_append_counts": "weather_run_append_counts",
     "latest_for_run": "last_run_inserted_rows",
     "station_lookup": "current_station_and_city_readings",
+    "run_warehouse_loads": "warehouse_task_counts",
+    "strict_air_quality_load": "strict_air_quality_runs",
+    "load_meter_tables": "meter_table_run_counts",
+    "air_quality_with_weather": "air_quality_with_nearest_weather",
+    "account_meter_periods": "account_period_consumption",
+    "weather_station_distance": "city_monthly_nearest_station",
 }
 
 _REF = re.compile(r"\{([a-z0-9_]+)\}")

@@ -88,17 +88,26 @@ def _aq_flat_columns() -> list[Column]:
     ]
 
 
-def air_quality_candidates(calls: DataFrame) -> DataFrame:
+def air_quality_candidates(calls: DataFrame, *more: Column) -> DataFrame:
     """Usable air-quality measurements, typed, with presence flags for the schema checks.
 
     Kept: ``ok`` calls with status 200 whose body is an object with status
     ``ok``, object ``data``, a numeric ``aqi`` and a non-empty ``time.s``.
     Columns: ``call_id``, ``execution_id``, ``called_at``, the 18 history
     columns, and ``_has_<col>`` for each decimal column (the raw value was
-    present, so a NULL typed value means it did not fit).
+    present, so a NULL typed value means it did not fit). ``more`` adds columns
+    made from the call and its parsed body ``v``.
     """
     rows = _parsed(calls, AIR_QUALITY).where(F.col("status") == 200).where(_aq_usable_v())
-    return rows.select(*_aq_candidate_columns())
+    return rows.select(*_aq_candidate_columns(), *more)
+
+
+def measured_at_utc() -> Column:
+    """The UTC time of an air-quality body ``v`` from its seconds since 1970; NULL when absent or not a whole number."""
+    v = F.col("v")
+    seconds = J.get(v, "$.data.time.v", "decimal(38,17)")
+    whole = J.is_number(v, "$.data.time.v") & (seconds == F.floor(seconds)) & (F.abs(seconds) < 100_000_000_000)
+    return F.when(whole, F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)")))
 
 
 @built_once

@@ -184,6 +184,16 @@ def stage_slice(feed: DataFrame, slice_name: str) -> DataFrame:
     return recs.select("execution_id", "record_no", "fetched_at", *cols)
 
 
+def staging_rows(feed: DataFrame, slice_name: str) -> DataFrame:
+    """The rows that a run stages for one slice, and whether a load may join them (``joinable``).
+
+    Staged is what passes the slice's own checks; joined only what no rule rejects.
+    """
+    own = {"basic": ("name",), "geo": ("latlng",), "culture": ("flags",)}[slice_name]
+    cols = {"basic": _basic(), "geo": _codes() + _geo(), "culture": _codes() + _culture()}[slice_name]
+    return valid_records(feed, (slice_name,), own).select("execution_id", "record_no", *cols, reject_reason().isNull().alias("joinable"))
+
+
 def run_times(feed: DataFrame) -> DataFrame:
     """Each run with its ``run_ts``, the earliest ``fetched_at`` among its records."""
     return feed.groupBy("execution_id").agg(F.min("fetched_at").alias("run_ts"))

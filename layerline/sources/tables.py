@@ -9,6 +9,8 @@ never overwritten while it is being read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,6 +52,27 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name only when it is complete; fails if the name is taken."""
+    fs, final = _fs(spark, path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 class SnapshotTable:
     """A history table stored as numbered, complete snapshot folders.
 
