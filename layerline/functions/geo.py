@@ -1,4 +1,4 @@
-"""Great-circle distances and the bounds used to prove a nearest neighbour."""
+"""Great-circle distances."""
 
 from __future__ import annotations
 
@@ -15,23 +15,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def min_distance_outside_km(lat: Column, lon: Column, lat_lo: Column, lat_hi: Column,
-                            lon_lo: Column, lon_hi: Column) -> Column:
-    """A lower bound on the distance from (lat, lon) to any point outside a lat/lon box.
-
-    A point outside the box either differs in latitude by more than the
-    margin to the nearer latitude edge, which costs at least that arc, or lies
-    beyond a bounding meridian at longitude offset ``b``; the distance to that
-    meridian's great circle is ``asin(cos(lat) * sin(b))``. Edges beyond the
-    poles or a box spanning every longitude impose no bound on that side.
-    """
-    big = F.lit(1e9)
-    lat_margin = F.least(F.when(lat_lo > -90, lat - lat_lo).otherwise(big),
-                         F.when(lat_hi < 90, lat_hi - lat).otherwise(big))
-    lon_margin = F.least(lon - lon_lo, lon_hi - lon)
-    lat_km = F.radians(lat_margin) * EARTH_RADIUS_KM
-    lon_km = F.when((lon_hi - lon_lo) >= 360, big).otherwise(
-        F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(F.least(lon_margin, F.lit(180.0))))) * EARTH_RADIUS_KM)
-    return F.least(lat_km, lon_km)

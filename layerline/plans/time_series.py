@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from layerline.operators import air_quality as AQ
 from layerline.operators.loads import first_run_counts, keep_one
+from layerline.operators.nearest import nearest_station as nearest_in_cells
 from layerline.plans.countries import load_countries
+from layerline.session import stored
 from layerline.sources import api_calls as A
 from layerline.sources.tables import read_table
 
@@ -184,8 +186,8 @@ def stations_in_bounds(spark: SparkSession, base: str) -> DataFrame:
 def nearest_station(spark: SparkSession, base: str) -> DataFrame:
     """For every weather city (its latest coordinates), the closest air-quality station."""
     c = calls(spark, base)
-    points = AQ.latest_per_city(weather_history(c))
-    return AQ.nearest_station(points, AQ.station_catalog(air_quality_history(c)))
+    catalog = stored(AQ.station_catalog(air_quality_history(c)), "station-catalog")
+    return nearest_in_cells(AQ.latest_per_city(weather_history(c)), catalog)
 
 
 def enrich_with_country(spark: SparkSession, base: str) -> DataFrame:

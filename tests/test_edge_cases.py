@@ -18,6 +18,7 @@ from layerline.operators.loads import append_counts, append_new, merge_counts, u
 from layerline.sources import api_calls as A
 from layerline.sources import country_feed as CF
 from layerline.streaming import batches as B
+from layerline.streaming.history import PartedHistory
 from layerline.streaming.state import AppendTable
 
 T0 = dt.datetime(2025, 6, 1, 12, 0)
@@ -100,7 +101,7 @@ def aq_body(**data):
 
 def test_polling_appends_each_measurement_once(spark, tmp_path):
     table = lambda name: AppendTable(spark, str(tmp_path / name))
-    history, staging, rejected = table("history"), table("staging"), table("quarantine")
+    history, staging, rejected = PartedHistory(spark, str(tmp_path / "history")), table("staging"), table("quarantine")
     early, late = calls_rows(spark, [aq_body(aqi=11)]), calls_rows(spark, [aq_body(aqi=99), aq_body(aqi=98)]).where("call_id = 1")
     load = lambda calls, unit: B.append_calls(calls, history, "air_quality", unit, staging, rejected)
     assert load(late, "scheduled__2025-06-01T01:00:00+00:00")["inserted"] == 1
@@ -114,11 +115,11 @@ def test_polling_appends_each_measurement_once(spark, tmp_path):
 
 
 def test_a_violation_fails_the_load_unless_it_is_quarantined(spark, tmp_path):
-    history, rejected = AppendTable(spark, str(tmp_path / "history")), AppendTable(spark, str(tmp_path / "quarantine"))
+    history, rejected = PartedHistory(spark, str(tmp_path / "history")), AppendTable(spark, str(tmp_path / "quarantine"))
     calls = calls_rows(spark, [aq_body(), aq_body(idx=None)])
     with pytest.raises(B.SchemaViolations, match="station_id NOT_NULL"):
         B.append_calls(calls, history, "air_quality", "1")
-    assert history.read() is None
+    assert history.rows() is None
     assert B.append_calls(calls, history, "air_quality", "1", quarantine=rejected)["inserted"] == 1 and rejected.read().count() == 1
 
 

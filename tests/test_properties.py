@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from layerline.operators.air_quality import nearest_station
+from layerline.operators.nearest import nearest_station
 from layerline.operators.graph import connected_components
 from layerline.operators.loads import consolidate_latest, merge_versioned, replay_versioned, upsert_versioned
 from layerline.operators.sequences import asof_latest, with_previous
@@ -107,15 +107,22 @@ def test_nearest_station_matches_brute_force(spark):
     rng = random.Random(9)
     stations = [(i, rng.uniform(-89, 89), rng.uniform(-180, 180)) for i in range(60)]
     stations += [(100, 10.0, 179.9), (101, 10.0, -179.9), (102, 89.9, 0.0), (103, None, 5.0)]
+    stations += [(200 + i, 45 + rng.uniform(-0.01, 0.01), 7 + rng.uniform(-0.01, 0.01)) for i in range(200)]  # a dense town
+    stations += [(500, 45.0, 7.0), (499, 45.0, 7.0)]  # a tie
     points = [(f"p{i}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(40)]
-    points += [("dateline", 10.0, -179.95), ("pole", 89.95, 120.0)]
+    points += [("dateline", 10.0, -179.95), ("pole", 89.95, 120.0), ("town", 45.0, 7.0), ("near town", 45.2, 7.1)]
     st = spark.createDataFrame(stations, "station_id int, latitude double, longitude double")
     pts = spark.createDataFrame(points, "city string, latitude double, longitude double")
-    got = {r.city: (r.station_id, round(r.distance_km, 6)) for r in nearest_station(pts, st, cell_deg=5.0).collect()}
+    got = {r.city: (r.station_id, round(r.distance_km, 6)) for r in nearest_station(pts, st).collect()}
     for name, lat, lon in points:
         best = min(((_haversine(lat, lon, s_lat, s_lon), sid) for sid, s_lat, s_lon in stations if s_lat is not None))
         assert got[name][0] == best[1], name
         assert abs(got[name][1] - best[0]) < 1e-6
+    split = st.withColumn("half", F.col("station_id") % 2)
+    halves = pts.withColumn("half", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))  # no station is in half 2
+    found = {(r.city, r.half): r.station_id for r in nearest_station(halves, split, within=["half"]).collect()}
+    assert found == {(name, half): min((_haversine(lat, lon, s_lat, s_lon), sid) for sid, s_lat, s_lon in stations
+                                       if s_lat is not None and sid % 2 == half)[1] for name, lat, lon in points for half in (0, 1)}
 
 
 def test_connected_components_match_union_find(spark):

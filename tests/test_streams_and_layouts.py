@@ -13,7 +13,8 @@ from layerline.operators import meters as M
 from layerline.plans import countries, layouts, meters, time_series
 from layerline.sources.tables import read_table
 from layerline.streaming import batches as B
-from layerline.streaming.state import AppendTable, SnapshotState
+from layerline.streaming.history import PartedHistory
+from layerline.streaming.state import AppendTable
 from layerline.streaming.streams import read_stream, run_batches
 from tests.conftest import DATA_DIR
 
@@ -35,7 +36,7 @@ def test_air_quality_stream_with_restart_equals_batch(spark, sf001_dir):
     landing = os.path.join(work, "landing")
     calls = read_table(spark, sf001_dir, "api_calls")
     land_in_parts(calls, os.path.join(landing, "api_calls.parquet"), "called_at", 4)
-    history = AppendTable(spark, os.path.join(work, "history"))
+    history = PartedHistory(spark, os.path.join(work, "history"))
     rejected = AppendTable(spark, os.path.join(work, "quarantine"))
     checkpoint = os.path.join(work, "_checkpoint")
     stream = read_stream(spark, landing, "api_calls", max_files_per_trigger=1)
@@ -57,14 +58,14 @@ def test_air_quality_stream_with_restart_equals_batch(spark, sf001_dir):
     assert sorted(got.collect()) == sorted(expected.collect())
     assert all(s["staged"] == s["inserted"] + s["duplicates"] for s in seen)
     # applying a batch again is harmless
-    unit = history.units()[0]
+    unit = history.runs().first().unit
     B.append_calls(read_table(spark, landing, "api_calls"), history, "air_quality", unit, quarantine=rejected)
     assert B.history_rows(history, "air_quality").count() == expected.count()
 
 
 def test_country_upsert_replay_does_not_raise_versions(spark, sf001_dir):
     work = tempfile.mkdtemp(prefix="country-state-")
-    state = SnapshotState(spark, os.path.join(work, "history"))
+    state = PartedHistory(spark, os.path.join(work, "history"))
     feed = read_table(spark, sf001_dir, "country_feed")
     joined = countries.joined_runs(feed)
     runs = [r.execution_id for r in joined.select("execution_id", "run_ts").distinct().orderBy("run_ts").collect()]
@@ -74,7 +75,7 @@ def test_country_upsert_replay_does_not_raise_versions(spark, sf001_dir):
     B.upsert_country_runs(joined, state)  # overlaps the applied runs
     expected = sorted(countries.load_countries(spark, sf001_dir).collect())
     assert sorted(state.rows().collect()) == expected
-    backwards = SnapshotState(spark, os.path.join(work, "backwards"))
+    backwards = PartedHistory(spark, os.path.join(work, "backwards"))
     for part in (runs[len(runs) // 2:], runs[: len(runs) // 2]):  # the newest runs arrive first
         B.upsert_country_runs(joined.where(F.col("execution_id").isin(part)), backwards)
     assert sorted(backwards.rows().collect()) == expected
@@ -82,32 +83,33 @@ def test_country_upsert_replay_does_not_raise_versions(spark, sf001_dir):
 
 def test_telemetry_consolidation_in_batches_equals_whole(spark, sf001_dir):
     work = tempfile.mkdtemp(prefix="telemetry-state-")
-    state = SnapshotState(spark, os.path.join(work, "history"))
-    daily = SnapshotState(spark, os.path.join(work, "daily"))
+    state = PartedHistory(spark, os.path.join(work, "history"))
+    daily = PartedHistory(spark, os.path.join(work, "daily"))
     staged = read_table(spark, sf001_dir, "meter_telemetry")
     spec = M.METER_TABLES["meter_telemetry"]
     runs = [r.execution_id for r in staged.groupBy("execution_id").agg(F.min("extracted_at").alias("t"))
             .orderBy("t").collect()]
-    for i, chunk in enumerate([runs[::3], runs[1::3], runs[2::3]]):
+    for chunk in [runs[::3], runs[1::3], runs[2::3]]:
         part = staged.where(F.col("execution_id").isin(chunk))
-        B.consolidate_batch(part, state, spec, str(i))
-        B.refresh_daily_consumption(part, state, daily, str(i))
+        B.consolidate_batch(part, state, spec)
+        B.refresh_daily_consumption(part, state, daily)
     assert sorted(state.rows().collect()) == sorted(meters.consolidate_meter_telemetry(spark, sf001_dir).collect())
     assert sorted(daily.rows().collect()) == sorted(meters.daily_consumption(spark, sf001_dir).collect())
 
 
 def test_monthly_layout_round_trip_and_pruning(spark, sf001_dir):
     history = time_series.load_air_quality(spark, sf001_dir)
-    path = os.path.join(tempfile.mkdtemp(prefix="monthly-"), "aq")
+    table = layouts.monthly_table(spark, os.path.join(tempfile.mkdtemp(prefix="monthly-"), "aq"))
     first = history.where(F.col("measured_at") < "2025-09-01")
-    layouts.write_monthly_table(first, path)
-    layouts.write_monthly_table(history, path)  # touches every month again; stored rows are kept
-    back = spark.read.parquet(path)
+    layouts.add_monthly(first, table)
+    layouts.add_monthly(history, table)  # touches every month again; stored rows are kept
+    back = table.rows()
     assert sorted(back.drop("month").collect()) == sorted(history.collect())
     plan = formatted_plan(back.where(F.col("month") == "2025-07-01"))
-    assert "PartitionFilters: [(month#" in plan
-    months = layouts.compact_cold_months(spark, path, "2026-12-01 00:00:00", 300)
-    assert months and sorted(spark.read.parquet(path).drop("month").collect()) == sorted(history.collect())
+    assert "PartitionFilters: [" in plan and "(month#" in plan
+    months = layouts.compact_cold_months(table, "2026-12-01 00:00:00", 300)
+    assert months and sorted(table.rows().drop("month").collect()) == sorted(history.collect())
+    assert sorted(back.drop("month").collect()) == sorted(history.collect())  # whoever began to read before goes on
 
 
 def formatted_plan(df) -> str:
