@@ -86,6 +86,7 @@ QUERY_SQL = {
     "weather_append_counts": "weather_run_append_counts",
     "latest_for_run": "last_run_inserted_rows",
     "station_lookup": "current_station_and_city_readings",
+    "meter_overview": "meter_current_overview",
     "run_warehouse_loads": "warehouse_task_counts",
     "strict_air_quality_load": "strict_air_quality_runs",
     "load_meter_tables": "meter_table_run_counts",
