@@ -69,8 +69,22 @@ def _creative_commons_notices() -> Iterator[tuple[str, str]]:
             yield f"CC-{code}-{version}", f"This work is licensed under a Creative Commons Attribution{name} {version} {reach} License."
 
 
+_IN_SHORT = (
+    ("MIT", "Licensed under the MIT license."), ("MIT", "Licensed under the terms of the MIT license."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."), ("Apache-2.0", "Licensed under the Apache 2.0 license."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."), ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0."), ("ISC", "Licensed under the ISC license."),
+)
+
+
+def _tags(notices: Sequence[tuple[str, str]]) -> tuple[tuple[str, str], ...]:
+    """``notices`` and the machine-readable tag of each license in them."""
+    names = dict.fromkeys(name for name, _ in notices if not name.startswith("LicenseRef-"))
+    return (*notices, *((name, f"SPDX-License-Identifier: {name}") for name in names))
+
+
 #: SPDX identifiers and the notices that stand for them. A notice that leaves the version open has a ``LicenseRef``.
-NOTICES = tuple(dict.fromkeys((
+NOTICES = _tags(tuple(dict.fromkeys((
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
@@ -101,8 +115,8 @@ NOTICES = tuple(dict.fromkeys((
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
              "for any damages arising from the use of this software."),
-    *_bsd_notices(), *_gnu_notices(), *_creative_commons_notices(),
-)))
+    *_IN_SHORT, *_bsd_notices(), *_gnu_notices(), *_creative_commons_notices(),
+))))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -111,8 +125,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def shingle_hashes(text: Column) -> Column:
-    """Hashes of all five-word shingles in order. Words are runs of letters and digits, in lower case."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Hashes of all five-word shingles in order. Words are runs of letters and digits, in lower case.
+
+    The name of a license tag counts as four words, so that it makes a shingle with a license of one word.
+    """
+    tagged = F.replace(F.lower(text), F.lit("spdx-license-identifier"), F.lit("spdx license identifier tag"))
+    words = F.array_remove(F.split(tagged, r"[^\p{L}\p{N}]+"), "")
     first_ones = lambda w: F.sequence(F.lit(1), F.size(w) - SHINGLE + 1)
     return _let(words, lambda w: F.when(F.size(w) >= SHINGLE, F.transform(first_ones(w), lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))))
 

@@ -68,10 +68,12 @@ def text_passages(lines: list[str]) -> Iterator[tuple[int, int, bytes]]:
 def without_repeats(text: str, repeated: set[int]) -> str:
     """``text`` without its passages numbered in ``repeated`` and those that repeat an earlier one of the text."""
     lines = text.split("\n")
+    passages = list(text_passages(lines))
+    elsewhere = {passages[number][2] for number in repeated}  # a passage can overlap its own copy
     first_stop: dict[bytes, int] = {}
     gone = [False] * len(lines)
-    for number, (start, stop, digest) in enumerate(text_passages(lines)):
-        if first_stop.setdefault(digest, stop) <= start or number in repeated:
+    for start, stop, digest in passages:
+        if first_stop.setdefault(digest, stop) <= start or digest in elsewhere:
             gone[start:stop] = [True] * (stop - start)
     kept, at = [], 0
     while at < len(lines):
@@ -122,8 +124,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Whatever run of whole lines two documents share goes from the later one if it
     is a passage: ``LEAST_WORDS`` words in several lines, or ``LONG_LINE`` in one.
     A text that consists of repeated passages alone becomes empty. Null text
-    stays null. Rows with a null id keep their text, and repeated rows with one
-    id and text count as one document.
+    stays null. Rows with a null id lose only what repeats within their own text, and
+    repeated rows with one id and text count as one document.
     """
     repeated = repeated_passages(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])

@@ -117,7 +117,10 @@ def test_versions_of_a_license_are_told_apart(documents):
         (gnu.format("program", "Affero General Public License", "3"), {"AGPL-3.0-or-later"}), (gnu.format("program", "General Public License", "7"), set()),
         ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0-only"}),
         (two, {"BSD-2-Clause"}), (three, {"BSD-3-Clause"}), (header, {"LicenseRef-BSD"}), (f"{three}\n{' '.join(WORDS)}\n{two}", {"BSD-2-Clause", "BSD-3-Clause"}),
-        ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", {"MIT", "Apache-2.0"})]
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", {"MIT", "Apache-2.0"}),
+        ("// SPDX-License-Identifier: MIT", {"MIT"}), ("SPDX-License-Identifier: MIT-0", {"MIT-0"}), ("# SPDX-License-Identifier: GPL-2.0-or-later", {"GPL-2.0-or-later"}),
+        ("Licensed under the MIT license.", {"MIT"}), ("This project is licensed under the MIT License - see the LICENSE file", {"MIT"}),
+        ("It is licensed under the Apache License 2.0", {"Apache-2.0"})]
     found = {i: set() for i in range(len(cases))}
     for row in scan_notices(documents([(i, f"{' '.join(WORDS)}\n{text}\n{' '.join(WORDS)}", None, None) for i, (text, _) in enumerate(cases)])).collect():
         found[row.doc_id].add(row.license)

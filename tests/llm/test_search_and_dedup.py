@@ -129,6 +129,12 @@ def test_passages_repeated_within_a_text_stay_once(documents):
     assert remove_repeated_lines(documents([(1, text, None, None)])).first().text == "\n".join([own[0], *passage, *own[1:]])
 
 
+def test_copies_of_equal_lines_become_empty(documents):
+    text = "\n".join(["one two three four five six"] * 3)
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents([(1, text, None, None), (2, text, None, None)])).collect()}
+    assert found[2] == "" and found[1]
+
+
 def test_repeated_passages_stay_once(documents):
     draw = random.Random(5)
     passage = [line(draw, 8) for _ in range(30)]
