@@ -3,8 +3,8 @@
 Runs are applied in order of their earliest ``fetched_at`` (``run_ts``,
 ties by ``execution_id``), starting from an empty history. The replay
 queries compute the history after all runs in one set-based pass
-(``replay_versioned``); ``CountryLoader`` applies runs one at a time with
-staging, quarantine, snapshots and a run log, and gives the same history.
+(``replay_versioned``); ``layerline.plans.warehouse`` loads runs as they land,
+with staging, quarantine and a run log, and gives the same history.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from layerline.operators import countries as C
 from layerline.operators.graph import connected_components
 from layerline.operators.loads import keep_one, replay_versioned
+from layerline.session import stored
 from layerline.sources import country_feed as CF
 from layerline.sources.tables import read_table
 
@@ -172,7 +173,7 @@ def top_regions(spark: SparkSession, base: str) -> DataFrame:
 
 def staging_drift(spark: SparkSession, base: str) -> DataFrame:
     """Codes whose last run's staged population differs from the history before that run."""
-    joined = joined_runs(feed(spark, base))
+    joined = stored(joined_runs(feed(spark, base)).select("code_iso3", "name_common", "population", *RUN_ORDER), "joined-runs")
     last = joined.groupBy().agg(F.max(F.struct(*RUN_ORDER)).alias("_last"))
     tagged = joined.join(last, F.struct(*RUN_ORDER) == F.col("_last"), "left") \
         .withColumn("_is_last", F.col("_last").isNotNull())

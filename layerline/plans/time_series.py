@@ -143,8 +143,8 @@ def latest_for_run(spark: SparkSession, base: str) -> DataFrame:
     """The five newest air-quality rows inserted by the last run that inserted any."""
     c = calls(spark, base)
     rows = air_quality_loadable(c).join(feed_run_times(c, A.AIR_QUALITY), "execution_id")
-    inserted = keep_one(rows.select(*A.AIR_QUALITY_KEYS, "city_name", "aqi", *RUN_ORDER, *CALL_ORDER),
-                        A.AIR_QUALITY_KEYS, [*RUN_ORDER, *CALL_ORDER], last=False)
+    inserted = stored(keep_one(rows.select(*A.AIR_QUALITY_KEYS, "city_name", "aqi", *RUN_ORDER, *CALL_ORDER),
+                               A.AIR_QUALITY_KEYS, [*RUN_ORDER, *CALL_ORDER], last=False), "inserted-rows")
     last_run = inserted.groupBy().agg(F.max(F.struct(*RUN_ORDER)).alias("_last"))
     mine = inserted.join(last_run, F.struct(*RUN_ORDER) == F.col("_last"))
     return (mine.orderBy(F.desc("measured_at"), F.asc("station_id")).limit(5)
@@ -153,7 +153,7 @@ def latest_for_run(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_for_station(spark: SparkSession, base: str) -> DataFrame:
     """The ten newest rows of the busiest station from the 7 days before 2025-12-01 on."""
-    history = load_air_quality(spark, base)
+    history = stored(load_air_quality(spark, base).select("station_id", "measured_at", "aqi", "pm25"), "station-rows")
     since = F.lit(AS_OF).cast("timestamp_ntz") - F.expr("INTERVAL 7 DAYS")
     rows = history.join(AQ.busiest_station(history), "station_id").where(F.col("measured_at") >= since)
     return rows.orderBy(F.desc("measured_at")).limit(10).select("station_id", "measured_at", "aqi", "pm25")

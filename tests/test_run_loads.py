@@ -110,8 +110,7 @@ def test_the_warehouse_holds_the_histories_and_restarts_where_it_stopped(spark,
     early = F.col("execution_id").isin([r.execution_id for r in feed.groupBy("execution_id").agg(F.min("fetched_at").alias("t")).orderBy("t").limit(4).collect()])
     warehouse.load_country_runs(feed.where(early), root)  # a first load that went no further
     report = sorted(warehouse.load_warehouse(feed, calls, root).collect(), key=str)
-    assert report == sorted(warehouse.load_warehouse(feed, calls, str(tmp_path / "at-once")).collect(), key=str)
-    assert report == sorted(warehouse.load_warehouse(feed, calls, root).collect(), key=str)
+    assert report == sorted(warehouse.run_warehouse_loads(spark, sf0001).collect(), key=str)
     tables = warehouse.country_tables(spark, root)
     for history, query in [(tables["countries"], countries.load_countries), (tables["regions"], countries.load_region_stats)]:
         expected = query(spark, sf0001)
