@@ -111,14 +111,13 @@ def test_the_warehouse_holds_the_histories_and_restarts_where_it_stopped(spark,
     warehouse.load_country_runs(feed.where(early), root)  # a first load that went no further
     report = sorted(warehouse.load_warehouse(feed, calls, root).collect(), key=str)
     assert report == sorted(warehouse.run_warehouse_loads(spark, sf0001).collect(), key=str)
-    tables = warehouse.country_tables(spark, root)
-    for history, query in [(tables["countries"], countries.load_countries), (tables["regions"], countries.load_region_stats)]:
+    for history, query in [(warehouse.table(spark, root, "countries"), countries.load_countries), (warehouse.table(spark, root, "regions"), countries.load_region_stats)]:
         expected = query(spark, sf0001)
         assert sorted(map(str, history.rows().select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
     for kind, query in [(A.AIR_QUALITY, time_series.load_air_quality), (A.WEATHER, time_series.load_weather)]:
         expected = query(spark, sf0001)
         assert sorted(PartedHistory(spark, f"{root}/{kind}").rows().select(*expected.columns).collect()) == sorted(expected.collect())
-    assert tables["rejected"].rows().count() == countries.quarantine_country_records(spark, sf0001).count()
+    assert warehouse.table(spark, root, "rejected", "execution_id").rows().count() == countries.quarantine_country_records(spark, sf0001).count()
 
 
 def test_meter_histories_hold_the_consolidated_rows(spark, sf0001, tmp_path):
@@ -129,3 +128,11 @@ def test_meter_histories_hold_the_consolidated_rows(spark, sf0001, tmp_path):
         expected = meters.history(spark, sf0001, name)
         assert sorted(map(str, rows.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
         assert max(r.total for r in log if r.table_name == name) == rows.count()
+
+
+def test_each_load_gives_the_replayed_history(spark, sf0001):
+    for load, replay in [(warehouse.load_countries, countries.load_countries), (warehouse.load_countries_single, countries.load_countries_single),
+                         (warehouse.load_region_stats, countries.load_region_stats)]:
+        got, expected = load(spark, sf0001), replay(spark, sf0001)
+        assert got.columns == expected.columns and expected.count()
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
