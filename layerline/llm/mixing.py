@@ -6,8 +6,8 @@ again, three times at most; the last reading stops where the target is
 reached. How many of its blocks each output shard gets is drawn down a binary
 tree: at every node the blocks of all sources are split in half by a
 multivariate hypergeometric draw, so each shard is a random sample of the mix
-and the quotas still add up exactly. Only tables with a row per source or block
-are gathered; documents are never sorted or moved to decide who is taken.
+and the quotas still add up exactly. Documents find their shards by source and
+block; they are never sorted to decide who is taken.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_READINGS = 3
 #: Hashes are cut to this many bits, so that they can be scaled to block numbers without overflow.
 ORDER_BITS = 40
+#: So many neighbouring blocks are summed first when the place where a source stops is looked for.
+BLOCK_RUN = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -58,10 +60,16 @@ def _drawn(marked: Column, others: Column, draws: Column, chance: Column) -> Col
     """A hypergeometric draw: how many of ``draws`` blocks are marked, by inverting the distribution at ``chance``.
 
     Probabilities follow from their ratios, first summed relative to the
-    largest so far and then accumulated until ``chance`` is reached.
+    largest so far and then accumulated until ``chance`` is reached. Numbers over
+    eight standard deviations and 40 from the mean are left out: together they are less likely than
+    the finest chance that is drawn. So the work grows with the root of the number of blocks.
     """
-    low = F.greatest(F.lit(0).cast("long"), draws - others)
-    steps = F.when(F.least(marked, draws) > low, F.sequence(low + 1, F.least(marked, draws))).otherwise(F.array().cast("array<long>"))
+    blocks = F.greatest(marked + others, F.lit(1)).cast("double")
+    mean = draws * (marked / blocks)
+    reach = 8 * F.sqrt(mean * (others / blocks) * (1 - draws / blocks)) + 40
+    low = F.greatest(F.lit(0).cast("long"), draws - others, F.floor(mean - reach))
+    high = F.least(marked, draws, F.ceil(mean + reach))
+    steps = F.when(high > low, F.sequence(low + 1, high)).otherwise(F.array().cast("array<long>"))
 
     def ratio(k: Column) -> Column:
         return F.log(((marked - k + 1) * (draws - k + 1)).cast("double") / (k * (others - draws + k)))
@@ -99,28 +107,38 @@ def _source_draw(seed: int, level: int) -> Callable[[Column, Column], Column]:
 
 
 def split_quotas(quotas: DataFrame, levels: int, seed: int = 0) -> DataFrame:
-    """Split one row of block ``quotas`` (an array, one entry per source) among ``2 ** levels`` shards.
+    """Split one row of block quotas among ``2 ** levels`` shards.
 
-    Returns ``shard`` and ``quotas``. Shards differ by one block at most, and
-    each source's quotas add up to its own.
+    ``quotas`` has ``parts``, an array with an entry per source: ``at`` (its
+    number), ``first`` (its first block) and ``quota``. Returns ``shard`` and its ``parts``, without
+    those of no blocks. Shards differ by one block at most, and
+    each source's blocks are dealt once each.
     """
-    nodes = quotas.select(F.lit(0).cast("long").alias("shard"), "quotas")
+    nodes = quotas.select(F.lit(0).cast("long").alias("shard"), "parts")
     for level in range(levels):
-        total = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
-        entries = F.transform("quotas", lambda q, i: F.struct(q.alias("quota"), i.alias("at")))
+        total = F.aggregate("parts", F.lit(0).cast("long"), lambda a, p: a + p["quota"])
         first = F.struct(total.alias("blocks"), F.floor((total + F.col("shard") % 2) / 2).alias("draws"),
                          F.array().cast("array<long>").alias("taken"))
-        halves = nodes.withColumn("_left", F.aggregate(entries, first, _source_draw(seed, level), lambda s: s["taken"]))
-        rest = F.zip_with("quotas", "_left", lambda q, x: q - x)
-        sides = F.array(F.struct((F.col("shard") * 2).alias("shard"), F.col("_left").alias("quotas")),
-                        F.struct((F.col("shard") * 2 + 1).alias("shard"), rest.alias("quotas")))
+        halves = nodes.withColumn("_left", F.aggregate("parts", first, _source_draw(seed, level), lambda s: s["taken"]))
+        left = F.zip_with("parts", "_left", lambda p, n: F.struct(p["at"].alias("at"), p["first"].alias("first"), n.alias("quota")))
+        right = F.zip_with("parts", "_left", lambda p, n: F.struct(
+            p["at"].alias("at"), (p["first"] + n).alias("first"), (p["quota"] - n).alias("quota")))
+        sides = F.array(*[F.struct((F.col("shard") * 2 + side).alias("shard"), F.filter(parts, lambda p: p["quota"] > 0).alias("parts"))
+                          for side, parts in enumerate((left, right))])
         # Each level is used several times by the next, so it is stored and not computed again.
         nodes = stored(halves.select(F.explode(sides).alias("_side")).select("_side.*"), "mix-quotas")
     return nodes
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[int], levels: int, blocks_per_shard: int, seed: int) -> DataFrame:
-    """One row per source: its size, target, last place taken and the shard of each block it gives.
+def _where_reached(parts: DataFrame, by: str) -> DataFrame:
+    """The part of each source in which the running total of ``size`` reaches ``rest``, which becomes what the parts before it lack."""
+    total = F.sum("size").over(Window.partitionBy("source").orderBy(by))
+    return parts.withColumn("_total", total).where((F.col("_total") >= F.col("rest")) & (F.col("_total") - F.col("size") < F.col("rest"))).select(
+        F.col("source").alias("_source"), F.col(by).alias(f"_{by}"), (F.col("rest") - F.col("_total") + F.col("size")).alias("_lacking"))
+
+
+def plan_mix(docs: DataFrame, weights: Sequence[int], levels: int, blocks_per_shard: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The sources with their sizes, targets and last places taken, and the shards of each block: one per reading.
 
     ``docs`` has ``source``, ``size`` and ``place`` (the random order).
     """
@@ -136,13 +154,12 @@ def plan_mix(docs: DataFrame, weights: Sequence[int], levels: int, blocks_per_sh
     block = block_of(F.col("place"), F.col("blocks"))
     named = sources.select(F.col("source").alias("_from"), "blocks", "rest")
     blocked = docs.join(named, F.col("source").eqNullSafe(F.col("_from"))).select("source", "size", "place", "rest", "blocks", block.alias("block"))
-    by_block = Window.partitionBy("source").orderBy("block")
-    stops = (blocked.groupBy("source", "block").agg(F.sum("size").alias("size"), F.first("rest").alias("rest"))
-             .withColumn("reached", F.sum("size").over(by_block))
-             .where((F.col("reached") >= F.col("rest")) & (F.col("reached") - F.col("size") < F.col("rest")))
-             .select(F.col("source").alias("_source"), F.col("block").alias("_block"),
-                     (F.col("rest") - F.col("reached") + F.col("size")).alias("_lacking")))
-    stops = stored(stops, "mix-stops")
+    totals = F.sum("size").alias("size"), F.first("rest").alias("rest")
+    run = F.floor(F.col("block") / BLOCK_RUN).alias("run")
+    summed = stored(blocked.groupBy("source", "block").agg(*totals).select("*", run), "mix-block-sizes")
+    last_run = _where_reached(summed.groupBy("source", "run").agg(*totals), "run")
+    within_run = summed.join(last_run, F.col("source").eqNullSafe(F.col("_source")) & (F.col("run") == F.col("_run")))
+    stops = stored(_where_reached(within_run.select("source", "block", "size", F.col("_lacking").alias("rest")), "block"), "mix-stops")
     inside = blocked.join(stops, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     within = Window.partitionBy("_source").orderBy("place")
     # A document is taken when at least half of it still fits, so a source ends within half a document of its target.
@@ -157,11 +174,14 @@ def plan_mix(docs: DataFrame, weights: Sequence[int], levels: int, blocks_per_sh
         (F.col("readings") * F.col("blocks") + F.coalesce(F.col("_block") + 1, F.lit(0))).alias("quota"))
     known = stored(known.withColumn("at", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1), "mix-sources")
 
-    row = known.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "quota"))), lambda x: x["quota"]).alias("quotas"))
-    dealt = split_quotas(row, levels, seed).select("shard", F.posexplode("quotas").alias("at", "quota")).where("quota > 0")
-    shards = dealt.groupBy("at").agg(F.array_sort(F.collect_list(F.struct("shard", "quota"))).alias("dealt")).select(
-        F.col("at").alias("_at"), F.flatten(F.transform("dealt", lambda x: F.array_repeat(x["shard"], x["quota"].cast("int")))).alias("shards"))
-    return stored(known.join(shards, F.col("at") == F.col("_at"), "left").drop("_at", "at"), "mix-plan")
+    part = F.struct("at", F.lit(0).cast("long").alias("first"), "quota")
+    row = known.where("quota > 0").agg(F.array_sort(F.collect_list(part)).alias("parts"))  # an entry per source
+    dealt = split_quotas(row, levels, seed).select("shard", F.explode("parts").alias("part"))
+    numbers = F.sequence("part.first", F.col("part.first") + F.col("part.quota") - 1)
+    dealt = dealt.select("shard", F.col("part.at").alias("at"), F.explode(numbers).alias("number")).join(known.select("at", "blocks"), "at")
+    shards = dealt.groupBy(F.col("at").alias("_at"), (F.col("number") % F.col("blocks")).alias("_block")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("number", "shard"))), lambda x: x["shard"]).alias("dealt"))
+    return known, stored(shards, "mix-blocks")
 
 
 def block_of(place: Column, blocks: Column) -> Column:
@@ -186,14 +206,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), shard_words
     sizes = stored(rows.select("source", "size", "place"), "mix-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     levels = max(0, math.ceil(math.log2(max(1, total) / shard_words)))
-    plan = plan_mix(sizes, weights, levels, blocks_per_shard, seed)
-    plan = plan.withColumnRenamed("source", "_source")
+    sources, blocks = plan_mix(sizes, weights, levels, blocks_per_shard, seed)
     taken = F.col("readings") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)
-    block = block_of(F.col("place"), F.col("blocks"))
-    shards = F.transform(F.sequence(F.lit(1).cast("long"), taken),
-                         lambda n: F.element_at("shards", ((n - 1) * F.col("blocks") + block + 1).cast("int")))
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "row", "size", "source_size", "target", F.when(taken > 0, shards).otherwise(F.array().cast("array<long>")).alias("shards"))
+    placed = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
+        "row", "size", "source_size", "target", "at", block_of(F.col("place"), F.col("blocks")).alias("block"), taken.cast("int").alias("taken"))
+    shards = F.when(F.col("taken") > 0, F.slice("dealt", F.lit(1), F.col("taken"))).otherwise(F.array().cast("array<long>"))
+    return placed.join(blocks, (F.col("at") == F.col("_at")) & (F.col("block") == F.col("_block")), "left").select(
+        "row", "size", "source_size", "target", shards.alias("shards"))
 
 
 def mixed_documents(mix: DataFrame, seed: int = 0) -> DataFrame:

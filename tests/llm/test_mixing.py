@@ -31,14 +31,32 @@ def test_targets_share_the_excess_again(spark):
     assert all(abs(r.target - expected[r.source]) < 1e-6 for r in rows)
 
 
+def split(spark, quotas, levels):
+    """The quotas of each shard, after a test that every block of every source is dealt once."""
+    parts = [(at, 0, quota) for at, quota in enumerate(quotas)]
+    rows = split_quotas(spark.createDataFrame([(parts,)], "parts array<struct<at: int, first: long, quota: long>>"), levels).collect()
+    assert sorted(r.shard for r in rows) == list(range(1 << levels))
+    for at, quota in enumerate(quotas):
+        dealt = sorted((p["first"], p.quota) for r in rows for p in r.parts if p["at"] == at)
+        assert [first for first, _ in dealt] == [sum(n for _, n in dealt[:i]) for i in range(len(dealt))]
+        assert sum(n for _, n in dealt) == quota and all(n > 0 for _, n in dealt)
+    return [[sum(p.quota for p in r.parts if p["at"] == at) for at in range(len(quotas))] for r in rows]
+
+
 def test_quotas_are_split_exactly_and_evenly(spark):
-    quotas = [700, 3, 0, 41, 256]
-    rows = split_quotas(spark.createDataFrame([(quotas,)], "quotas array<long>"), 3).collect()
-    assert sorted(r.shard for r in rows) == list(range(8))
-    assert [sum(column) for column in zip(*(r.quotas for r in rows))] == quotas
-    sizes = [sum(r.quotas) for r in rows]
-    assert max(sizes) - min(sizes) <= 1 and min(min(r.quotas) for r in rows) >= 0
-    assert all(60 <= r.quotas[0] <= 115 for r in rows)  # 87.5 expected, standard deviation about 4.5
+    shards = split(spark, [700, 3, 0, 41, 256], 3)
+    sizes = [sum(shard) for shard in shards]
+    assert max(sizes) - min(sizes) <= 1
+    assert all(60 <= shard[0] <= 115 for shard in shards)  # 87.5 expected, standard deviation about 4.5
+
+
+def test_a_billion_blocks_are_split_as_evenly(spark):
+    shards = split(spark, [10**9, 1, 3 * 10**8, 2 * 10**5], 2)
+    sizes = [sum(shard) for shard in shards]
+    assert max(sizes) - min(sizes) <= 1
+    for shard in shards:  # eight standard deviations
+        assert abs(shard[0] - 10**9 / 4) < 8 * 6600 and abs(shard[3] - 2 * 10**5 / 4) < 8 * 194
+    assert len({shard[0] for shard in shards}) == 4
 
 
 def test_sources_come_near_their_targets(documents):
