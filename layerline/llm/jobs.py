@@ -46,9 +46,10 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
         "record_id", "record_type", "refers_to", "payload_sha1", F.length("payload").cast("long").alias("bytes"),
         F.sha1("payload").alias("sha1")), "archived-records")
     page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
-    whole = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(F.max("bytes").alias("_bytes"))
+    whole = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("_whole")).agg(F.max("bytes").alias("_bytes"))
     again = F.col("record_type") == "revisit"
-    return records.join(whole, "refers_to", "left").select(
+    # Responses look themselves up, so that every row has a key and no task gets all of them.
+    return records.join(whole, F.coalesce("refers_to", "record_id") == F.col("_whole"), "left").select(
         page("record_id").alias("page_id"), F.when(again, F.col("_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
         F.when(again, F.col("payload_sha1")).otherwise(F.col("sha1")).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
 

@@ -205,9 +205,10 @@ def archive_pages(pages: DataFrame, least_bytes: int = 1000, id_col: str = "page
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("target_uri"),
                         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
-    large = F.when(F.length("payload") >= least_bytes, F.sha2("payload", 256))
-    rows = rows.withColumn("same", large)
-    repeated = (rows.where("same is not null").groupBy("same").agg(F.max("id").alias("first"), F.count("*").alias("copies"))
+    large = F.length("payload") >= least_bytes
+    # Smaller payloads are told by their row, so that they spread over the tasks of the join and meet nothing there.
+    rows = rows.withColumn("same", F.when(large, F.sha2("payload", 256)).otherwise(F.concat_ws(" ", F.lit("small"), "id", "target_uri")))
+    repeated = (rows.where(large).groupBy("same").agg(F.max("id").alias("first"), F.count("*").alias("copies"))
                 .where("copies > 1").select("same", "first"))
     uri = F.concat(F.lit("urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")))
     again = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
