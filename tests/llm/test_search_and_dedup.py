@@ -12,7 +12,7 @@ import pytest
 
 from layerline.llm import topk
 from layerline.llm.exact_dedup import FuseFilter, mark_duplicates, match_batch, take_snapshot
-from layerline.llm.line_dedup import remove_repeated_lines, shortest_passages
+from layerline.llm.line_dedup import REACH, Passages, remove_repeated_lines, shortest_passages
 from layerline.llm.topk import search_top_k
 from tests.llm.conftest import WORDS
 
@@ -107,6 +107,54 @@ def test_passages_are_cut_alike_and_covered_whole():
     assert {x for cut in set.intersection(*cuts) for x in cut} == set(passage)
 
 
+def test_shared_passages_hold_common_chunks_that_reach_all_their_lines():
+    draw = random.Random(14)
+    for _ in range(400):
+        passage = [line(draw, draw.choice([1, 2, 3, 8, 15, 30, 45])) for _ in range(draw.randrange(2, 8))]
+        if sum(len(x.split()) for x in passage) < REACH:
+            continue
+        texts = [Passages("\n".join([line(draw, draw.randrange(1, 20)) for _ in range(draw.randrange(6))] + passage
+                                    + [line(draw, draw.randrange(1, 20)) for _ in range(draw.randrange(6))])) for _ in range(2)]
+        common = set.intersection(*[{text.digests[n] for n in text.chunks()} for text in texts])
+        for text in texts:
+            assert {x for n in text.around(common) for x in text.lines[slice(*text.spans[n])]} >= set(passage)
+
+
+def test_removal_equals_comparing_all_runs_of_lines(documents):
+    draw = random.Random(15)
+    stock = [line(draw, draw.choice([4, 9, 14, 22, 41])) for _ in range(40)]
+    texts = {}
+    for i in range(40):
+        lines = []
+        for _ in range(6):
+            start = draw.randrange(36)
+            lines += [*stock[start:start + draw.randrange(2, 5)], line(draw, 12)]
+        texts[i] = lines
+    runs = lambda lines: {(a, b): tuple(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, min(a + 5, len(lines) + 1))}
+    large = lambda run: (words := sum(len(x.split()) for x in run)) >= 40 or len(run) > 1 and words >= REACH
+    seen, expected = set(), {}
+    for i, lines in texts.items():
+        own, gone = {}, set()
+        for (a, b), run in sorted(runs(lines).items()):
+            if large(run) and (run in seen or own.setdefault(run, b) <= a):
+                gone |= set(range(a, b))
+        seen |= set(runs(lines).values())
+        expected[i] = gone
+    for row in remove_repeated_lines(documents([(i, "\n".join(lines), None, None) for i, lines in texts.items()])).collect():
+        kept, lines = row.text.split("\n"), texts[row.doc_id]
+        fresh = [x for x in lines if x not in stock]
+        assert [x for x in kept if x not in stock] == fresh  # what stands nowhere else stays
+        must_go = {lines[n] for n in expected[row.doc_id]} - {lines[n] for n in range(len(lines)) if n not in expected[row.doc_id]}
+        assert not must_go & set(kept)
+
+
+def test_rows_of_one_id_keep_their_own_texts_apart(documents):
+    draw = random.Random(16)
+    shared, own = [line(draw, 12) for _ in range(4)], [line(draw, 9) for _ in range(8)]
+    rows = [(1, "\n".join(shared), None, None), (2, "\n".join([own[0], *shared]), None, None), (2, "\n".join(own[1:]), None, None)]
+    assert sorted(r.text for r in remove_repeated_lines(documents(rows)).collect()) == sorted([rows[0][1], own[0], rows[2][1]])
+
+
 def test_short_passages_go_whole_from_all_but_the_first_document(documents):
     draw = random.Random(7)
     shared = []
