@@ -22,6 +22,8 @@ SHINGLE = 5
 #: A window that holds 80% of a notice, an eighth of its length off, has a similarity of 0.5 with it
 #: at least. 32 bands of 2 rows find it with a probability of 0.9999.
 BANDS, ROWS = 32, 2
+#: Texts are looked through in parts of as many shingles, so that the time per notice doesn't grow with the text.
+PART = 512
 
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met")
@@ -171,18 +173,24 @@ def scan_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
 
     hashed = docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col)).alias("shingles"))
     some = stored(hashed.where(F.arrays_overlap("shingles", every)), "notice-texts")
-    at = F.sequence(F.lit(0), F.size("shingles") - 1)
-    hits = _let(F.array_intersect("shingles", every),
-                lambda common: F.filter(at, lambda i: F.array_contains(common, F.element_at("shingles", i + 1))))
-    hits = some.select("id", "shingles", F.explode(hits).alias("at")).withColumn("shingle", F.element_at("shingles", F.col("at") + 1))
+    reach = 2 * max((len(row.own) for row in rows), default=1)  # no notice at a hit needs more text on either side
+    low = lambda first: F.greatest(F.lit(0), first - reach)
+    parts = F.transform(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(PART)), lambda first: F.struct(
+        first.alias("first"), low(first).alias("low"), F.slice("shingles", low(first) + 1, PART + 2 * reach).alias("shingles")))
+    parts = some.select("id", F.explode(parts).alias("part")).select("id", "part.*")
+    shingle = lambda i: F.element_at("shingles", i - F.col("low") + 1)
+    at = F.sequence(F.col("first"), F.least(F.col("first") + PART, F.col("low") + F.size("shingles")) - 1)
+    hits = _let(F.array_intersect("shingles", every), lambda common: F.filter(at, lambda i: F.array_contains(common, shingle(i))))
+    hits = parts.select("id", "low", "shingles", F.explode(hits).alias("at")).withColumn("shingle", shingle(F.col("at")))
     # Windows begin at every quarter of their length; those that hold the hit are looked at, with some text around them.
     width, start = F.col("width"), F.col("start")
     step = F.greatest(F.lit(1), F.floor(width / 4).cast("int"))
     lowest = (F.greatest(F.lit(0), F.ceil((F.col("at") - width + 1) / step)) * step).cast("int")
     starts = F.sequence(lowest, F.greatest(lowest, (F.floor(F.col("at") / step) * step).cast("int")), step)
     before = F.least(start, step)
-    windows = hits.join(F.broadcast(widths), "shingle").select("id", "shingles", "width", "least", F.explode(starts).alias("start")).select(
-        "id", "width", "least", "start", before.alias("before"), F.slice("shingles", start - before + 1, width + before + step).alias("region"))
+    windows = hits.join(F.broadcast(widths), "shingle").select("id", "low", "shingles", "width", "least", F.explode(starts).alias("start")).select(
+        "id", "width", "least", "start", before.alias("before"),
+        F.slice("shingles", start - before - F.col("low") + 1, width + before + step).alias("region"))
     windows = windows.where(F.size(F.array_intersect("region", every)) >= F.col("least")).drop("least")
     windows = stored(windows.distinct(), "notice-windows")
     banded = windows.select("*", F.explode(_let(F.slice("region", F.col("before") + 1, width), band_keys)).alias("band"))
@@ -200,8 +208,13 @@ def scan_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     match = F.struct("license", "there", "share", "start", (F.col("from") + F.array_min("places")).alias("first"),
                      (F.col("from") + F.array_max("places")).alias("last"))
     better = lambda a, b: (a["license"] != b["license"]) & (a["there"] > b["there"]) & ((b["first"] + b["last"]) / 2).between(a["first"], a["last"])
-    matches = found.groupBy("id").agg(F.collect_set(match).alias("all"))
-    matches = matches.select("id", F.explode(F.filter("all", lambda b: ~F.exists("all", lambda a: better(a, b)))).alias("match"))
+    # A match meets those that reach into the stretch of text where its middle lies.
+    stretch = lambda place: F.floor(place / reach)
+    met = found.select("id", match.alias("match")).select(
+        "id", "match", F.explode(F.sequence(stretch(F.col("match.first")), stretch(F.col("match.last")))).alias("stretch"))
+    matches = met.groupBy("id", "stretch").agg(F.collect_set("match").alias("all"))
+    best_there = lambda b: (stretch((b["first"] + b["last"]) / 2) == F.col("stretch")) & ~F.exists("all", lambda a: better(a, b))
+    matches = matches.select("id", F.explode(F.filter("all", best_there)).alias("match"))
     best = F.max(F.struct("match.share", (-F.col("match.start")).alias("start"))).alias("best")
     return matches.groupBy("id", "match.license").agg(best).select(
         F.col("id").alias(id_col), "license", F.col("best.share").alias("containment"), (-F.col("best.start")).alias("word"))

@@ -12,7 +12,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from layerline.llm import jobs, language
+from layerline.llm import jobs, language, licenses
 from layerline.llm.licenses import NOTICES, scan_notices
 from layerline.llm.warc import archive_pages, read_archives, write_archives, zip_members
 from layerline.llm.wordpiece import PieceCounter, count_tokens
@@ -99,6 +99,18 @@ def test_notices_are_found_inside_texts(documents):
     assert scan_notices(documents([])).count() == 0
 
 
+def test_notices_are_found_all_over_long_texts(documents, monkeypatch):
+    draw = random.Random(12)
+    noise = lambda n: " ".join(draw.choice(WORDS) for _ in range(n))
+    texts = {i: " ".join(f"{noise(draw.randrange(40, 90))} {notice}" for _, notice in NOTICES[i::3]) for i in range(3)}
+    found = {}
+    for part in (licenses.PART, 7, 100_000):
+        monkeypatch.setattr(licenses, "PART", part)
+        found[part] = sorted(map(tuple, scan_notices(documents([(i, text, None, None) for i, text in texts.items()])).collect()))
+        assert found[part] == found[512]
+    assert {(i, license) for i, license, *_ in found[512]} == {(i, license) for i in texts for license, _ in NOTICES[i::3]}
+
+
 def test_versions_of_a_license_are_told_apart(documents):
     gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
            "Software Foundation; either version {} of the License, or (at your option) any later version.")
