@@ -27,7 +27,7 @@ CLASSES = 128
 SLICE_BYTES = 1 << 20
 #: The largest table of texts and trigrams, and how many trigram vectors are drawn up at once.
 TABLE_CELLS = 4_000_000
-VECTORS_AT_ONCE = 16_384
+VECTORS_AT_ONCE = 2_048
 
 
 @functools.lru_cache(maxsize=1)
@@ -54,10 +54,10 @@ def bundle_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     joined = "".join(f" {(t or '').lower()} " for t in texts)
     classes = _letter_classes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")]
     lengths = np.array([len((t or "").lower()) + 2 for t in texts])
-    owner = np.repeat(np.arange(len(texts)), lengths)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     letters = np.bincount(owner, classes > 0, len(texts))
     wanted = (classes > 0) | np.append(True, classes[:-1] > 0)
-    classes, owner = classes[wanted].astype(np.int64), owner[wanted]
+    classes, owner = classes[wanted].astype(np.int32), owner[wanted]
     grams = (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:]
     centred = classes[1:-1] > 0
     return _bundle(grams[centred], owner[1:-1][centred], len(texts)), letters
