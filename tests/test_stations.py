@@ -51,3 +51,11 @@ def test_stations_in_a_box_in_a_plain_session(spark, landed, plain_session):
     assert_checks_stay_out_of_filters(time_series.stations_in_bounds(spark, base))
     plain_session()
     assert sorted(r.station_id for r in time_series.stations_in_bounds(spark, base).collect()) == [1, 2]
+
+
+def test_stations_by_name_in_a_plain_session(spark, landed, plain_session):
+    base = landed([air_quality(1, "A", 1, name="Old CENTRO, A"), air_quality(2, "A", 1, hours=1, name="New Centro"),
+                   air_quality(3, "B", 2, name="Centro"), air_quality(4, "B", 2, hours=1, name="Harbour")])
+    assert_checks_stay_out_of_filters(time_series.search_stations(spark, base))
+    plain_session()
+    assert [tuple(r) for r in time_series.search_stations(spark, base).collect()] == [(1, "New Centro")]
