@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from layerline.plans import time_series
+from layerline.plans import joined_in_time, time_series
 
 START = dt.datetime(2025, 6, 1)
 CALLS = ("call_id long, execution_id string, feed string, called_at timestamp_ntz, status int, ok boolean, "
@@ -20,6 +20,11 @@ def air_quality(call_id, city, station, hours=0, run="run1", name=None, geo=(40.
     return (call_id, run, "air_quality", START + dt.timedelta(seconds=call_id), 200, True, "AA", city, json.dumps(body))
 
 
+def weather(call_id, city, latitude, longitude):
+    body = {"latitude": latitude, "longitude": longitude, "current": {"time": "2025-06-01T00:00"}}
+    return (call_id, "run1", "weather", START, 200, True, "AA", city, json.dumps(body))
+
+
 @pytest.fixture
 def landed(spark, tmp_path):
     """Writes calls as a landed table and returns its folder."""
@@ -59,3 +64,14 @@ def test_stations_by_name_in_a_plain_session(spark, landed, plain_session):
     assert_checks_stay_out_of_filters(time_series.search_stations(spark, base))
     plain_session()
     assert [tuple(r) for r in time_series.search_stations(spark, base).collect()] == [(1, "New Centro")]
+
+
+def test_nearest_stations_by_month_in_a_plain_session(spark, landed, plain_session):
+    base = landed([weather(1, "A", 40.0, 3.0), air_quality(2, "A", 1, geo=(40.0, 3.0)), air_quality(3, "B", 2, geo=(41.0, 3.0)),
+                   air_quality(4, "B", 2, hours=24 * 31, geo=(41.0, 3.0))])
+    for history in (time_series.load_weather(spark, base), time_series.load_air_quality(spark, base)):
+        assert_checks_stay_out_of_filters(history)
+    plain_session()
+    found = joined_in_time.weather_station_distance(spark, base).orderBy("month").collect()
+    assert [(r.city, r.month, r.station_id, r.previous_station_id, r.changed) for r in found] == [
+        ("A", dt.date(2025, 6, 1), 1, None, False), ("A", dt.date(2025, 7, 1), 2, 1, True)]
