@@ -8,6 +8,7 @@ import json
 import pytest
 
 from layerline.plans import joined_in_time, time_series
+from layerline.sources import api_calls as A
 
 START = dt.datetime(2025, 6, 1)
 CALLS = ("call_id long, execution_id string, feed string, called_at timestamp_ntz, status int, ok boolean, "
@@ -50,6 +51,11 @@ def assert_checks_stay_out_of_filters(df):
     assert not [line for line in plan.splitlines() if "Filter" in line and "NOT_NULL" in line]
 
 
+def joins(df):
+    """The join nodes of a physical plan."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+
+
 def test_stations_in_a_box_in_a_plain_session(spark, landed, plain_session):
     base = landed([air_quality(1, "A", 1), air_quality(2, "B", 2, geo=(60.0, 40.0)), air_quality(3, "C", 3, geo=(61.0, 3.0)),
                    air_quality(4, "D", None)])
@@ -75,3 +81,12 @@ def test_nearest_stations_by_month_in_a_plain_session(spark, landed, plain_sessi
     found = joined_in_time.weather_station_distance(spark, base).orderBy("month").collect()
     assert [(r.city, r.month, r.station_id, r.previous_station_id, r.changed) for r in found] == [
         ("A", dt.date(2025, 6, 1), 1, None, False), ("A", dt.date(2025, 7, 1), 2, 1, True)]
+
+
+def test_run_times_go_to_the_rows_of_the_last_run(spark, landed):
+    base = landed([air_quality(1, "A", 1, hours=9), air_quality(2, "A", 1, hours=1, run="run0"), air_quality(3, "A", 1, hours=9, run="run2"),
+                   air_quality(4, "B", 2, run="run0"), air_quality(5, "C", 3, hours=1, run="run0")])
+    calls = time_series.calls(spark, base)
+    with_times = joins(time_series.air_quality_loadable(calls).join(time_series.feed_run_times(calls, A.AIR_QUALITY), "execution_id"))
+    assert len(with_times) == 1 and "BroadcastHashJoin" in with_times[0] and "BuildRight" in with_times[0]
+    assert [(r.station_id, r.measured_at.hour) for r in time_series.latest_for_run(spark, base).collect()] == [(1, 1), (3, 1), (2, 0)]
