@@ -2,8 +2,8 @@
 
 A measurement names its station, not the city whose name was sent to the
 service. That city is in the call the measurement was taken from, so each
-history row is followed back to its call. City names match whatever their case
-and surrounding white space.
+history row keeps it from there. City names match whatever their case and
+surrounding white space.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layerline.functions.text import trimmed
 from layerline.operators.loads import keep_one
-from layerline.plans.time_series import CALL_ORDER, air_quality_loadable, calls
+from layerline.plans.time_series import CALL_ORDER, calls
 from layerline.sources import api_calls as A
 
 
@@ -25,9 +25,8 @@ def city_key(city: str) -> Column:
 
 def measured_for_city(api_calls: DataFrame, columns: list[str]) -> DataFrame:
     """The air-quality history's keys and ``columns``, with ``call_id`` and the ``place`` that the call asked for."""
-    rows = air_quality_loadable(api_calls).select(*A.AIR_QUALITY_KEYS, *columns, *CALL_ORDER)
-    places = api_calls.where(F.col("feed") == A.AIR_QUALITY).select("call_id", city_key("req_city").alias("place"))
-    return keep_one(rows, A.AIR_QUALITY_KEYS, CALL_ORDER, last=False).join(places, "call_id")
+    rows = A.loadable(A.air_quality_candidates(api_calls, city_key("req_city").alias("place")), A.AIR_QUALITY)
+    return keep_one(rows.select(*A.AIR_QUALITY_KEYS, *columns, "place", *CALL_ORDER), A.AIR_QUALITY_KEYS, CALL_ORDER, last=False)
 
 
 def current_readings(measured: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from layerline.plans import joined_in_time, time_series
+from layerline.plans import joined_in_time, stations, time_series
 from layerline.sources import api_calls as A
 
 START = dt.datetime(2025, 6, 1)
@@ -90,3 +90,11 @@ def test_run_times_go_to_the_rows_of_the_last_run(spark, landed):
     with_times = joins(time_series.air_quality_loadable(calls).join(time_series.feed_run_times(calls, A.AIR_QUALITY), "execution_id"))
     assert len(with_times) == 1 and "BroadcastHashJoin" in with_times[0] and "BuildRight" in with_times[0]
     assert [(r.station_id, r.measured_at.hour) for r in time_series.latest_for_run(spark, base).collect()] == [(1, 1), (3, 1), (2, 0)]
+
+
+def test_readings_keep_the_city_of_their_call(spark, landed):
+    base = landed([air_quality(1, " Berga", 1, aqi=11), air_quality(2, "BERGA", 2, hours=1, aqi=12), air_quality(3, "Alt", 2, hours=1, aqi=13), air_quality(4, " ", 3, aqi=14)])
+    found = stations.station_lookup(spark, base)
+    assert not joins(found)
+    assert sorted((r.lookup, r.value, r.station_id, r.aqi) for r in found.collect()) == [
+        ("city", "berga", 2, 12), ("station", "1", 1, 11), ("station", "2", 2, 12), ("station", "3", 3, 14)]
